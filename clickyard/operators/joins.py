@@ -1,0 +1,19 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count a lookup table may have to be broadcast to every task.
+BROADCAST_MAX_ROWS = 200_000
+
+
+def bounded_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``small`` marked for broadcast if it has at most ``max_rows`` rows, else unchanged.
+
+    The check reads at most ``max_rows + 1`` rows.  Beyond the bound the join stays
+    a shuffle join (AQE may still turn it into a broadcast from runtime sizes).
+    """
+    n = small.limit(max_rows + 1).count()
+    return F.broadcast(small) if n <= max_rows else small
