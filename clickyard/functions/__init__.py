@@ -4,18 +4,16 @@ from clickyard.functions.keys import dotted_key, message_id, partition_key, spli
 from clickyard.functions.payload import (
     REJECT_REASONS,
     decode_clicks,
+    is_object_text,
     json_type_name,
-    object_hot,
     object_path,
     parse_document,
-    reject_reason,
     resolved_hot,
 )
 from clickyard.functions.timeparts import calendar_parts, utc_date, window_end, window_start
 
 __all__ = [
-    "REJECT_REASONS", "calendar_parts", "decode_clicks", "dotted_key", "json_type_name",
-    "message_id", "object_hot", "object_path", "parse_document", "partition_key",
-    "reject_reason", "resolved_hot", "split_partition_key", "utc_date", "window_end",
-    "window_start",
+    "REJECT_REASONS", "calendar_parts", "decode_clicks", "dotted_key", "is_object_text",
+    "json_type_name", "message_id", "object_path", "parse_document", "partition_key",
+    "resolved_hot", "split_partition_key", "utc_date", "window_end", "window_start",
 ]

@@ -7,8 +7,16 @@ already rejects duplicate keys, truncated text and a leading byte-order mark,
 but it stops after the first JSON value; wrapping the payload in ``[...]``
 makes trailing text a syntax error as well.
 
-All functions here are built-in column expressions, so they run inside
-whole-stage code generation with no Python in the data path.
+Decoding runs in three projections so that every costly step happens once per
+row and the generated code stays small:
+
+1. ``_w``: the payload parsed as the one-element array ``[payload]``;
+   ``_obj``: whether the text starts like an object.
+2. ``_one``: the payload is one JSON text with unique keys; ``_pt``, ``_ht``,
+   ``_it``: the variant type names of its ``path``, ``hot`` and ``isHot``.
+3. the decoded fields, produced by a one-row generator (see :func:`decode_clicks`).
+
+All steps are built-in SQL expressions: no Python runs in the data path.
 """
 
 from __future__ import annotations
@@ -19,50 +27,27 @@ from pyspark.sql import functions as F
 # Reasons a payload is not a valid click, in the order they are tested.
 REJECT_REASONS = ("null_value", "unparsable", "not_object", "duplicate_key", "bad_path", "bad_hot")
 
-# First non-blank character of a JSON object text (JSON blanks: space, tab, CR, LF).
-_OBJECT_START = r"^[ \t\r\n]*\{"
-
 
-def _wrapped(value: Column) -> Column:
-    return F.concat(F.lit("["), value, F.lit("]"))
+def _object_sql(value: str) -> str:
+    # First non-blank character (JSON blanks: space, tab, CR, LF) is '{'.
+    return f"coalesce({value} RLIKE '^[ \\\\t\\\\r\\\\n]*\\\\{{', false)"
 
 
 def parse_document(value: Column) -> Column:
     """VARIANT of the payload if it is one JSON text with unique keys, else NULL."""
-    wrapped = F.try_parse_json(_wrapped(value))
+    wrapped = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
     first = F.try_variant_get(wrapped, "$[0]", "variant")
-    second = F.try_variant_get(wrapped, "$[1]", "variant")
-    return F.when(first.isNotNull() & second.isNull(), first)
-
-
-def _field_type(doc: Column, field: str) -> Column:
-    return F.schema_of_variant(F.try_variant_get(doc, f"$.{field}", "variant"))
-
-
-def _field_is(doc: Column, field: str, type_name: str) -> Column:
-    return F.coalesce(_field_type(doc, field) == F.lit(type_name), F.lit(False))
+    return F.when(F.try_variant_get(wrapped, "$[1]", "variant").isNull(), first)
 
 
 def is_object_text(value: Column) -> Column:
     """Whether the payload starts like a JSON object (after JSON blanks)."""
-    return F.coalesce(value.rlike(_OBJECT_START), F.lit(False))
+    return F.coalesce(value.rlike(r"^[ \t\r\n]*\{"), F.lit(False))
 
 
-def reject_reason(value: Column, doc: Column) -> Column:
-    """First reason the payload is not a valid click, or NULL for a valid one.
-
-    ``doc`` must be ``parse_document(value)``; it is taken as an argument so that
-    a projection can compute the parse once and share it.
-    """
-    one_text = F.coalesce(F.json_array_length(_wrapped(value)) == F.lit(1), F.lit(False))
-    return (
-        F.when(value.isNull(), F.lit("null_value"))
-        .when(doc.isNull() & ~one_text, F.lit("unparsable"))
-        .when(~is_object_text(value), F.lit("not_object"))
-        .when(doc.isNull(), F.lit("duplicate_key"))
-        .when(~_field_is(doc, "path", "STRING"), F.lit("bad_path"))
-        .when(~_field_is(doc, "hot", "BOOLEAN"), F.lit("bad_hot"))
-    )
+def _field_is(doc: Column, field: str, type_name: str) -> Column:
+    kind = F.schema_of_variant(F.try_variant_get(doc, f"$.{field}", "variant"))
+    return F.coalesce(kind == F.lit(type_name), F.lit(False))
 
 
 def object_path(value: Column, doc: Column) -> Column:
@@ -71,12 +56,6 @@ def object_path(value: Column, doc: Column) -> Column:
     return F.when(ok, F.try_variant_get(doc, "$.path", "string"))
 
 
-def object_hot(value: Column, doc: Column) -> Column:
-    """Decoded ``hot`` when the payload is a unique-key object with a boolean hot."""
-    ok = doc.isNotNull() & is_object_text(value) & _field_is(doc, "hot", "BOOLEAN")
-    return F.when(ok, F.try_variant_get(doc, "$.hot", "boolean"))
-
-
 def resolved_hot(value: Column, doc: Column) -> Column:
     """Archive hot flag: ``isHot`` OR ``hot``, each counting only as boolean true.
 
@@ -103,22 +82,48 @@ def json_type_name(v: Column) -> Column:
     )
 
 
+# The decoded fields, over the columns of steps 1 and 2.
+_REASON_SQL = """CASE
+  WHEN {v} IS NULL THEN 'null_value'
+  WHEN NOT _one AND coalesce(json_array_length(concat('[', {v}, ']')) <> 1, true) THEN 'unparsable'
+  WHEN NOT _obj THEN 'not_object'
+  WHEN NOT _one THEN 'duplicate_key'
+  WHEN coalesce(_pt <> 'STRING', true) THEN 'bad_path'
+  WHEN coalesce(_ht <> 'BOOLEAN', true) THEN 'bad_hot'
+END"""
+_PATH_SQL = "CASE WHEN _one AND _obj AND _pt = 'STRING' THEN try_variant_get(_w, '$[0].path', 'string') END"
+_HOT_SQL = "CASE WHEN _one AND _obj AND _ht = 'BOOLEAN' THEN try_variant_get(_w, '$[0].hot', 'boolean') END"
+_IS_HOT_SQL = """_one AND _obj AND (
+  coalesce(_it = 'BOOLEAN' AND try_variant_get(_w, '$[0].isHot', 'boolean'), false)
+  OR coalesce(_ht = 'BOOLEAN' AND try_variant_get(_w, '$[0].hot', 'boolean'), false))"""
+
+
+def _field_type_sql(field: str) -> str:
+    return f"schema_of_variant(try_variant_get(_w, '$[0].{field}', 'variant'))"
+
+
 def decode_clicks(df: DataFrame, value_col: str = "value") -> DataFrame:
-    """Add ``reason``, ``path``, ``hot``, ``valid`` and ``isHot`` decoded from the payload.
+    """Add ``reason``, ``path``, ``hot``, ``isHot`` and ``valid`` decoded from the payload.
 
-    The JSON parse is computed once in its own projection (Catalyst does not
-    duplicate the expensive expression when it collapses the projections).
+    The decoded fields come out of a one-row generator (``inline``): Catalyst
+    does not push a filter on generated columns below the generator, so a later
+    ``filter("valid")`` cannot copy the parse into the filter condition and
+    evaluate it again.
     """
-    value = F.col(value_col)
-    parsed = df.withColumn("_doc", parse_document(value))
-    doc = F.col("_doc")
-    return parsed.select(
-        *[F.col(c) for c in df.columns],
-        reject_reason(value, doc).alias("reason"),
-        object_path(value, doc).alias("path"),
-        object_hot(value, doc).alias("hot"),
-        resolved_hot(value, doc).alias("isHot"),
-    ).withColumn("valid", F.col("reason").isNull())
+    v = f"`{value_col}`"
+    keep = [F.col(f"`{c}`") for c in df.columns]
+    step1 = df.select(*keep, F.expr(f"try_parse_json(concat('[', {v}, ']'))").alias("_w"),
+                      F.expr(_object_sql(v)).alias("_obj"))
+    step2 = step1.select(
+        *keep, "_w", "_obj",
+        F.expr("try_variant_get(_w, '$[0]', 'variant') IS NOT NULL "
+               "AND try_variant_get(_w, '$[1]', 'variant') IS NULL").alias("_one"),
+        F.expr(_field_type_sql("path")).alias("_pt"),
+        F.expr(_field_type_sql("hot")).alias("_ht"),
+        F.expr(_field_type_sql("isHot")).alias("_it"))
+    fields = (f"inline(array(named_struct('reason', {_REASON_SQL.format(v=v)}, 'path', {_PATH_SQL}, "
+              f"'hot', {_HOT_SQL}, 'isHot', {_IS_HOT_SQL})))")
+    return step2.select(*keep, F.expr(fields)).withColumn("valid", F.col("reason").isNull())
 
 
 def with_document(df: DataFrame, value_col: str = "value") -> DataFrame:

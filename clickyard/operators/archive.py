@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickyard.functions.keys import message_id
-from clickyard.functions.payload import object_path, parse_document, resolved_hot
+from clickyard.functions.payload import decode_clicks
 from clickyard.functions.timeparts import calendar_parts, utc_date
 from clickyard.operators.messages import IDENTITY
 
@@ -49,11 +49,10 @@ PATH_SCHEMA = T.StructType([
 
 def archive_records(messages: DataFrame) -> DataFrame:
     """_id, content, isHot, ts, date for distinct messages (topic, partition, offset, ts, value)."""
-    parsed = messages.withColumn("_doc", parse_document(F.col("value")))
-    return parsed.select(
+    return decode_clicks(messages.select(*IDENTITY, "ts", "value")).select(
         message_id(F.col("topic"), F.col("partition"), F.col("offset")).alias("_id"),
         F.col("value").alias("content"),
-        resolved_hot(F.col("value"), F.col("_doc")).alias("isHot"),
+        "isHot",
         "ts",
         utc_date(F.col("ts")).alias("date"))
 
@@ -73,8 +72,7 @@ def path_index(records: DataFrame) -> DataFrame:
 
     Records without a readable path are indexed with a NULL path.
     """
-    parsed = records.withColumn("_doc", parse_document(F.col("content")))
-    return parsed.select("_id", "date", object_path(F.col("content"), F.col("_doc")).alias("path"))
+    return decode_clicks(records.select("_id", "date", "content"), "content").select("_id", "date", "path")
 
 
 def reindex(records: DataFrame, exprs: dict[str, Column]) -> DataFrame:
@@ -128,4 +126,4 @@ def coverage(archive: DataFrame, time_idx: DataFrame, hot_idx: DataFrame) -> Dat
 
 def archive_from_log(log: DataFrame) -> DataFrame:
     """Archive records of every distinct message of a log."""
-    return archive_records(log.select(*IDENTITY, "ts", "value").dropDuplicates(IDENTITY))
+    return archive_records(log.select(*IDENTITY, "ts", "value").distinct())

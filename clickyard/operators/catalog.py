@@ -15,6 +15,7 @@ from urllib.parse import unquote
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clickyard.operators.counts import link_counts
 from clickyard.operators.joins import bounded_broadcast
@@ -41,7 +42,7 @@ def normal_form(path: str | None) -> str | None:
     return s
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def normal_form_udf(paths: pd.Series) -> pd.Series:
     """Vectorised :func:`normal_form`; applied to distinct paths only."""
     return paths.map(normal_form)

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 
 def distinct_increments(increments: DataFrame) -> DataFrame:
-    """One row per ``incr_id`` (copies are identical rows)."""
-    return increments.dropDuplicates(["incr_id"])
+    """One row per ``incr_id``: copies repeat the whole row, so this is a hash ``distinct()``."""
+    return increments.distinct()
 
 
 def session_deltas(increments: DataFrame) -> DataFrame:

@@ -1,10 +1,11 @@
 """Distinct messages of the log and their decoded payloads.
 
 A message is identified by (topic, partition, offset); a redelivered copy is an
-identical row.  The payload is decoded *before* de-duplication and only narrow
-columns go through the de-duplication shuffle, so the long raw payloads are
-shuffled only by jobs that must output them.  Copies decode identically, so a
-filter on validity may also run before the shuffle.
+identical row, so de-duplication is a ``distinct()`` over the kept columns: a
+hash aggregate with map-side combining.  The payload is decoded *before*
+de-duplication and only narrow columns go through the shuffle, so the long raw
+payloads are shuffled only by jobs that must output them.  Copies decode
+identically, so a filter on validity may also run before the shuffle.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickyard.functions.payload import decode_clicks, object_path, parse_document
+from clickyard.functions.payload import decode_clicks
 from clickyard.functions.timeparts import utc_date
 
 IDENTITY = ["topic", "partition", "offset"]
@@ -21,12 +22,13 @@ IDENTITY = ["topic", "partition", "offset"]
 def distinct_messages(log: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per message identity, keeping ``columns`` (default: all)."""
     cols = columns or log.columns
-    return log.select(*cols).dropDuplicates(IDENTITY)
+    return log.select(*cols).distinct()
 
 
 def decoded(log: DataFrame, keep: tuple[str, ...] = ("ts",)) -> DataFrame:
     """Log rows (copies included) with ``reason``, ``path``, ``hot``, ``isHot``, ``valid``."""
-    return decode_clicks(log.select(*IDENTITY, *keep, "value"))
+    cols = [*IDENTITY, *keep] + ([] if "value" in keep else ["value"])
+    return decode_clicks(log.select(*cols))
 
 
 def valid_clicks(log: DataFrame) -> DataFrame:
@@ -34,7 +36,7 @@ def valid_clicks(log: DataFrame) -> DataFrame:
     return (decoded(log)
             .filter(F.col("valid"))
             .select(*IDENTITY, "ts", "path", "hot")
-            .dropDuplicates(IDENTITY))
+            .distinct())
 
 
 def rejected_messages(log: DataFrame) -> DataFrame:
@@ -42,7 +44,7 @@ def rejected_messages(log: DataFrame) -> DataFrame:
     return (decoded(log, keep=("ts", "value"))
             .filter(~F.col("valid"))
             .select(*IDENTITY, "ts", "value", "reason")
-            .dropDuplicates(IDENTITY))
+            .distinct())
 
 
 def path_messages(log: DataFrame) -> DataFrame:
@@ -50,12 +52,10 @@ def path_messages(log: DataFrame) -> DataFrame:
 
     This is what the running totals count: the path decides, the flag does not.
     """
-    doc = parse_document(F.col("value"))
-    return (log.select(*IDENTITY, "ts", "value")
-            .withColumn("_doc", doc)
-            .select(*IDENTITY, "ts", object_path(F.col("value"), F.col("_doc")).alias("path"))
+    return (decoded(log)
             .filter(F.col("path").isNotNull())
-            .dropDuplicates(IDENTITY))
+            .select(*IDENTITY, "ts", "path")
+            .distinct())
 
 
 def with_date(df: DataFrame, ts_col: str = "ts", name: str = "date") -> DataFrame:

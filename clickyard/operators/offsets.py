@@ -52,7 +52,7 @@ def after_positions(log: DataFrame, stored: DataFrame) -> DataFrame:
 
 def resume_scan(log: DataFrame, stored: DataFrame) -> DataFrame:
     """Distinct messages a restarted consumer must read, with all envelope columns."""
-    return after_positions(log, stored).dropDuplicates(IDENTITY).select(*log.columns)
+    return after_positions(log, stored).select(*log.columns).distinct()
 
 
 def partition_lag(log: DataFrame, stored: DataFrame) -> DataFrame:
@@ -128,7 +128,7 @@ def offset_gaps(log: DataFrame) -> DataFrame:
 
 def lateness(log: DataFrame) -> DataFrame:
     """Distinct messages with ``prior_max`` (greatest ts at a smaller offset) and ``lateness_us``."""
-    msgs = log.select(*IDENTITY, "ts").dropDuplicates(IDENTITY)
+    msgs = log.select(*IDENTITY, "ts").distinct()
     with_prior = prior_max(msgs, PARTITION, "offset", "ts", "prior_max")
     return with_prior.withColumn("lateness_us", F.unix_micros("prior_max") - F.unix_micros("ts"))
 

@@ -50,10 +50,10 @@ ARCHIVE_CTE = DECODED_CTE + """,
 archive AS (
   SELECT topic || '-' || CAST("partition" AS VARCHAR) || '-' || CAST("offset" AS VARCHAR) AS _id,
          value AS content,
-         coalesce(reason IS NULL OR reason NOT IN ('null_value', 'unparsable', 'not_object', 'duplicate_key'), false)
-           AND (coalesce(json_type(value, '$.isHot') = 'BOOLEAN' AND CAST(json_extract(value, '$.isHot') AS BOOLEAN), false)
-                OR coalesce(json_type(value, '$.hot') = 'BOOLEAN' AND CAST(json_extract(value, '$.hot') AS BOOLEAN), false))
-           AS "isHot",
+         CASE WHEN reason IS NULL OR reason IN ('bad_path', 'bad_hot') THEN
+           coalesce(json_type(value, '$.isHot') = 'BOOLEAN' AND CAST(json_extract(value, '$.isHot') AS BOOLEAN), false)
+           OR coalesce(json_type(value, '$.hot') = 'BOOLEAN' AND CAST(json_extract(value, '$.hot') AS BOOLEAN), false)
+         ELSE false END AS "isHot",
          ts, CAST(ts AS DATE) AS date
   FROM decoded
 )"""

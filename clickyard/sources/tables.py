@@ -75,11 +75,32 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+# Keys a coarse scan is spread by: the identity of a row, so that the
+# de-duplication that follows finds its input already clustered.
+SPREAD_KEYS = {
+    "click_messages": ("topic", "partition", "offset"),
+    "counter_increments": ("incr_id",),
+}
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one stored table with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame, keys: tuple[str, ...], min_partitions: int) -> DataFrame:
+    """Hash-partition ``df`` by ``keys`` if its scan yields fewer than ``min_partitions`` tasks.
+
+    A large table is read as many splits and is returned unchanged.  A table
+    stored as a few large row groups would otherwise run its whole CPU-heavy
+    decode in one or two tasks; spreading it by the row identity costs one
+    shuffle that the following de-duplication then reuses instead of its own.
+    """
+    if df.rdd.getNumPartitions() >= min_partitions:
+        return df
+    return df.repartition(min_partitions, *keys)
+
+
 class ClickTables:
     """The tables of one deployment, all in one folder (``<name>.parquet`` each)."""
 
@@ -91,7 +112,10 @@ class ClickTables:
         return table_path(self.data_dir, name)
 
     def read(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.data_dir, name)
+        df = read_table(self.spark, self.data_dir, name)
+        if name in SPREAD_KEYS:
+            df = spread(df, SPREAD_KEYS[name], self.spark.sparkContext.defaultParallelism)
+        return df
 
     def messages(self) -> DataFrame:
         return self.read("click_messages")
