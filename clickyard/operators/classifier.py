@@ -56,4 +56,11 @@ def train_and_score(features: DataFrame) -> DataFrame:
 
 
 def hot_link_scores(clicks: DataFrame, catalog: DataFrame) -> DataFrame:
-    return train_and_score(link_features(clicks, bounded_broadcast(catalog)))
+    """Train on the link features and score every catalog link.
+
+    The features (one row per catalog link) are checkpointed to the shared
+    checkpoint folder first: fitting iterates over them many times, and the
+    cut lineage keeps each pass from re-reading and re-decoding the whole log.
+    """
+    features = link_features(clicks, bounded_broadcast(catalog)).checkpoint(eager=True)
+    return train_and_score(features)

@@ -33,11 +33,13 @@ def start_event_time_windows(log_stream: DataFrame, root: str, width: str = "1 h
     Rows whose window has closed (window end before the watermark, max event
     time seen minus ``delay``) are dropped by Spark's streaming aggregation; a
     window is appended to ``root/windows`` once the watermark passes its end,
-    and its state is then released, so state stays bounded by ``delay``.
+    and its state is then released.  Redelivered copies are dropped within the
+    same watermark, so all state stays bounded by ``delay``.
     """
     decoded = decode_clicks(log_stream.select(*IDENTITY, "ts", "value"))
-    clicks = (decoded.filter("valid").select("ts", dotted_key(F.col("path")).alias("_id"))
-              .withWatermark("ts", delay))
+    clicks = (decoded.filter("valid").select(*IDENTITY, "ts", dotted_key(F.col("path")).alias("_id"))
+              .withWatermark("ts", delay)
+              .dropDuplicatesWithinWatermark(IDENTITY))
     counts = (clicks.groupBy(F.window("ts", width).alias("w"), "_id")
               .agg(F.count(F.lit(1)).alias("total"))
               .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
