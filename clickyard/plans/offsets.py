@@ -92,31 +92,33 @@ FROM consumer_offsets s FULL JOIN (
   FROM msgs GROUP BY topic, "partition") l ON l._id = s._id""")
 
 
-def archive_catch_up_rounds(spark: SparkSession, data_dir: str, round_size: int = ROUND_SIZE) -> DataFrame:
+def archive_catch_up_rounds(spark: SparkSession, data_dir: str, round_size: int = ROUND_SIZE,
+                            root: str | None = None) -> DataFrame:
     """Catch the archive up in rounds of at most ``round_size`` offsets per partition.
 
-    The round of every pending message is computed once and written to the
-    work folder (cutting lineage); each round's messages are then archived and
-    the positions recorded after that round's data.  Returns one row per round
-    and partition with what it took.
+    The round of every pending message is computed once and written to
+    ``root/plan`` (cutting lineage); then, round by round, that round's
+    messages are archived to ``root/archive/round=<r>`` and the positions
+    snapshot ``r`` is written after them.  Given the same ``root``, a restarted
+    run recomputes the same plan and skips every round whose positions are
+    already committed.  Returns one row per round and partition with what it took.
     """
     t = tables(spark, data_dir)
-    root = output_dir(spark, "catch_up")
+    root = root or output_dir(spark, "catch_up")
     log, stored = t.messages(), t.offsets()
-    O.catch_up_plan(log, stored, round_size).write.mode("overwrite").parquet(f"{root}/plan")
+    positions = SnapshotTable(spark, f"{root}/offsets", OFFSETS_SCHEMA)
+    if not positions.committed():
+        O.catch_up_plan(log, stored, round_size).write.mode("overwrite").parquet(f"{root}/plan")
     plan = spark.read.parquet(f"{root}/plan")
     rounds = O.catch_up_rounds(plan)
-    rounds.write.mode("overwrite").parquet(f"{root}/rounds")
-    rounds = spark.read.parquet(f"{root}/rounds")
     n_rounds = rounds.agg(F.max("round")).first()[0] or 0
-    positions = SnapshotTable(spark, f"{root}/offsets", OFFSETS_SCHEMA)
-    current = stored
     for r in range(1, n_rounds + 1):
+        if positions.is_committed(r):
+            continue
         taken = plan.filter(F.col("round") == r).select(*IDENTITY)
         msgs = log.join(taken, IDENTITY, "left_semi").select(*IDENTITY, "ts", "value").distinct()
         A.write_partitioned(A.archive_records(msgs), f"{root}/archive/round={r}")
-        positions.write(O.commit_offsets(current, taken), r)
-        current = positions.read()
+        positions.write(O.commit_offsets(positions.read(below=r, initial=stored), taken), r)
     return rounds.select("round", "topic", "partition", "messages", "first_offset", "last_offset")
 
 

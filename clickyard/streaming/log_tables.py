@@ -31,7 +31,9 @@ def start_event_time_windows(log_stream: DataFrame, root: str, width: str = "1 h
     """Clicks per dotted key per event-time tumbling window, with a watermark.
 
     Rows whose window has closed (window end before the watermark, max event
-    time seen minus ``delay``) are dropped by Spark's streaming aggregation; a
+    time seen minus ``delay``) are dropped by Spark's streaming aggregation (a
+    row is late once the watermark of the previous micro-batch has passed its
+    window, so a window still open in the current batch can take it); a
     window is appended to ``root/windows`` once the watermark passes its end,
     and its state is then released.  Redelivered copies are dropped within the
     same watermark, so all state stays bounded by ``delay``.
