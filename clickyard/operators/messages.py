@@ -58,6 +58,18 @@ def path_messages(log: DataFrame) -> DataFrame:
             .distinct())
 
 
+def publish_messages(df: DataFrame, fields: list[str], source: list[str] | None = None) -> DataFrame:
+    """Rows as keyless messages: ``value`` is a JSON object of ``fields`` (escaped by ``to_json``).
+
+    ``source`` columns are carried as ``src_<name>`` to identify where each
+    message came from.  The result can be appended to a folder or, with the
+    Kafka connector, to a topic (``key`` and ``value`` columns).
+    """
+    carried = [F.col(c).alias(f"src_{c}") for c in (source or [])]
+    return df.select(*carried, F.lit(None).cast("string").alias("key"),
+                     F.to_json(F.struct(*fields)).alias("value"))
+
+
 def with_date(df: DataFrame, ts_col: str = "ts", name: str = "date") -> DataFrame:
     """Add the UTC date of ``ts_col``."""
     return df.withColumn(name, utc_date(F.col(ts_col)))

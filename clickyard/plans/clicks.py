@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from clickyard.functions.keys import dotted_key
 from clickyard.operators import counts
-from clickyard.operators.messages import IDENTITY, rejected_messages, valid_clicks
+from clickyard.operators.messages import IDENTITY, publish_messages, rejected_messages, valid_clicks
 from clickyard.plans.common import clicks, output_dir, tables
 from clickyard.plans.oracle import CLICKS_CTE, DECODED_CTE, with_ctes
 
@@ -218,10 +218,7 @@ def click_republish(spark: SparkSession, data_dir: str) -> DataFrame:
     The messages are appended to a folder (the stand-in for a target topic) and
     read back; ``src_*`` columns carry the source identity.
     """
-    msgs = clicks(spark, data_dir).select(
-        F.col("topic").alias("src_topic"), F.col("partition").alias("src_partition"),
-        F.col("offset").alias("src_offset"), F.lit(None).cast("string").alias("key"),
-        F.to_json(F.struct("path", "hot")).alias("value"))
+    msgs = publish_messages(clicks(spark, data_dir), ["path", "hot"], IDENTITY)
     out = output_dir(spark, "republish")
     msgs.write.mode("append").parquet(out)
     return spark.read.parquet(out)

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from clickyard.functions.timeparts import utc_date
 from clickyard.operators import totals
 from clickyard.operators.messages import path_messages
-from clickyard.plans.common import tables
+from clickyard.plans.common import output_dir, tables
 from clickyard.plans.oracle import PATHS_CTE, with_ctes
+from clickyard.sources.snapshots import SnapshotTable
+from clickyard.sources.tables import TOTALS_SCHEMA
 
 # The day merged by ``totals_merge``.
 MERGE_DAY = dt.date(2026, 3, 1)
@@ -34,6 +36,31 @@ WHERE CAST(p.ts AS DATE) = DATE '2026-03-01'
 GROUP BY p.path""")
 
 
+def totals_upsert(spark: SparkSession, data_dir: str, day: dt.date = MERGE_DAY) -> DataFrame:
+    """The stored totals table after merging ``day``: changed keys replaced, all others kept.
+
+    The merged rows are upserted into the stored totals (read with their
+    declared schema) and written as a new snapshot of the totals table.
+    """
+    t = tables(spark, data_dir)
+    stored = t.totals()
+    table = SnapshotTable(spark, output_dir(spark, "totals"), TOTALS_SCHEMA)
+    table.write(totals.upsert(stored, totals_merge(spark, data_dir, day)), 0)
+    return table.read()
+
+
+TOTALS_UPSERT_SQL = with_ctes(PATHS_CTE + """,
+merged AS (
+  SELECT p.path AS _id, coalesce(max(t.total), 0) + count(*) AS total
+  FROM paths p LEFT JOIN link_totals t ON t._id = p.path
+  WHERE CAST(p.ts AS DATE) = DATE '2026-03-01'
+  GROUP BY p.path
+)""", """
+SELECT _id, total FROM link_totals WHERE _id NOT IN (SELECT _id FROM merged)
+UNION ALL
+SELECT _id, total FROM merged""")
+
+
 def totals_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each path's running total at the end of every UTC day it was clicked."""
     t = tables(spark, data_dir)
