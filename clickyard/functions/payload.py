@@ -125,7 +125,3 @@ def decode_clicks(df: DataFrame, value_col: str = "value") -> DataFrame:
               f"'hot', {_HOT_SQL}, 'isHot', {_IS_HOT_SQL})))")
     return step2.select(*keep, F.expr(fields)).withColumn("valid", F.col("reason").isNull())
 
-
-def with_document(df: DataFrame, value_col: str = "value") -> DataFrame:
-    """Add ``_doc``, the parsed document (see :func:`parse_document`)."""
-    return df.withColumn("_doc", parse_document(F.col(value_col)))

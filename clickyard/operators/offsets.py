@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickyard.functions.keys import partition_key, split_partition_key
-from clickyard.functions.timeparts import utc_date
 from clickyard.operators.joins import bounded_broadcast
 from clickyard.operators.messages import IDENTITY
 from clickyard.operators.sequence import gaps, ordinal, prior_max
@@ -138,8 +137,3 @@ def late_arrivals(log: DataFrame, threshold_us: int = 60_000_000) -> DataFrame:
     return (lateness(log).filter(F.col("lateness_us") > threshold_us)
             .select(*IDENTITY, "ts", "prior_max", "lateness_us"))
 
-
-def topic_daily_deliveries(log: DataFrame) -> DataFrame:
-    """Per message identity: its UTC date and number of delivered copies."""
-    return (log.groupBy(*IDENTITY).agg(F.count(F.lit(1)).alias("_copies"), F.min("ts").alias("ts"))
-            .withColumn("date", utc_date(F.col("ts"))))

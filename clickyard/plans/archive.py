@@ -1,7 +1,7 @@
 """The archive job and the lookups its indexes serve.
 
-``build_archive`` writes the archive and both indexes, each partitioned by
-UTC date, from every distinct message of the log.  The lookups then read the
+``build_archive`` writes the archive and its indexes, each partitioned by UTC
+date, from every distinct message of the log.  The lookups then read the
 written indexes: a filter on ``time.hour`` or ``time.day`` is pushed into the
 Parquet scan as a nested-field predicate, and a filter on ``date`` prunes
 partitions.
@@ -43,18 +43,22 @@ class ArchiveLocation:
         return f"{self.root}/{name}"
 
 
-def build_archive(spark: SparkSession, data_dir: str, root: str | None = None) -> ArchiveLocation:
-    """Archive every distinct message of the log, then write the time and hot indexes.
+def build_archive(spark: SparkSession, data_dir: str, root: str | None = None,
+                  indexes: tuple[str, ...] = ("time", "hot")) -> ArchiveLocation:
+    """Archive every distinct message of the log, then write the requested indexes.
 
-    The records are written once; both indexes are derived by reading the
-    written archive back, so every index id resolves to a stored record.
+    The records are written once; each index is derived by reading back only
+    the narrow columns it needs from the written archive, so every index id
+    resolves to a stored record and the payloads are decoded only once.
     """
     loc = ArchiveLocation(root or output_dir(spark, "archive"))
     records = A.archive_from_log(tables(spark, data_dir).messages())
     A.write_partitioned(records, loc.archive)
     stored = read_archive(spark, loc)
-    A.write_partitioned(A.time_index(stored), loc.time_index)
-    A.write_partitioned(A.hot_index(stored), loc.hot_index)
+    if "time" in indexes:
+        A.write_partitioned(A.time_index(stored), loc.time_index)
+    if "hot" in indexes:
+        A.write_partitioned(A.hot_index(stored), loc.hot_index)
     return loc
 
 
@@ -72,7 +76,7 @@ def read_hot_index(spark: SparkSession, loc: ArchiveLocation) -> DataFrame:
 
 def time_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time index: one row per archived message with its UTC calendar parts."""
-    return read_time_index(spark, build_archive(spark, data_dir))
+    return read_time_index(spark, build_archive(spark, data_dir, indexes=("time",)))
 
 
 TIME_INDEX_SQL = with_ctes(ARCHIVE_CTE, """
@@ -84,14 +88,14 @@ FROM archive""")
 
 def hot_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hot index: one row per archived message with its resolved hot flag, cold ones included."""
-    return read_hot_index(spark, build_archive(spark, data_dir))
+    return read_hot_index(spark, build_archive(spark, data_dir, indexes=("hot",)))
 
 
 HOT_INDEX_SQL = with_ctes(ARCHIVE_CTE, "SELECT _id, date, \"isHot\" FROM archive")
 
 
 def _time_lookup(spark: SparkSession, data_dir: str, condition: Column) -> DataFrame:
-    return A.lookup(read_time_index(spark, build_archive(spark, data_dir)), condition)
+    return A.lookup(read_time_index(spark, build_archive(spark, data_dir, indexes=("time",))), condition)
 
 
 def index_lookup_hour(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,7 +124,7 @@ INDEX_LOOKUP_DAY_HOUR_SQL = with_ctes(ARCHIVE_CTE, "SELECT _id FROM archive WHER
 
 def index_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full archive records of day 24, hour 12 in any month, fetched through the time index."""
-    loc = build_archive(spark, data_dir)
+    loc = build_archive(spark, data_dir, indexes=("time",))
     cond = (F.col("time.day") == 24) & (F.col("time.hour") == 12)
     return A.fetch(read_archive(spark, loc), read_time_index(spark, loc), cond)
 
@@ -131,7 +135,7 @@ SELECT _id, content, "isHot", ts, date FROM archive WHERE day(ts) = 24 AND hour(
 
 def hot_index_lookup(spark: SparkSession, data_dir: str, date: dt.date = HOT_LOOKUP_DATE) -> DataFrame:
     """Ids of hot messages of one UTC date, from the hot index (one date partition is read)."""
-    idx = read_hot_index(spark, build_archive(spark, data_dir))
+    idx = read_hot_index(spark, build_archive(spark, data_dir, indexes=("hot",)))
     return A.lookup(idx, (F.col("date") == F.lit(date)) & F.col("isHot"))
 
 

@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickyard.functions.keys import dotted_key
 from clickyard.operators import counts
 from clickyard.operators.messages import IDENTITY, publish_messages, rejected_messages, valid_clicks
 from clickyard.plans.common import clicks, output_dir, tables
@@ -223,7 +222,3 @@ def click_republish(spark: SparkSession, data_dir: str) -> DataFrame:
     msgs.write.mode("append").parquet(out)
     return spark.read.parquet(out)
 
-
-def dotted_keys(df: DataFrame, path_col: str = "path") -> DataFrame:
-    """Add the dotted view key of ``path_col`` as ``_id``."""
-    return df.withColumn("_id", dotted_key(F.col(path_col)))

@@ -105,3 +105,11 @@ def test_streamed_in_five_batches_with_a_late_click(spark, scratch):
     drain(query)
     assert {r["_id"]: r["total"] for r in totals.result().collect()} == {
         "/home": 15, "/legacy": 7, "/about": 2, "/products/1": 1, "/products/2": 2}
+
+
+def test_reindex_with_caller_columns(spark, log):
+    records = A.archive_from_log(log)
+    by_hand = A.reindex(records, {"isHot": F.col("isHot")})
+    assert sorted(by_hand.collect()) == sorted(A.hot_index(records).collect())
+    paths = {r["_id"]: r["path"] for r in A.path_index(records).collect()}
+    assert paths["web-clicks-0-0"] == "/home" and len(paths) == 9
