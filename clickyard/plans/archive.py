@@ -80,9 +80,9 @@ def time_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TIME_INDEX_SQL = with_ctes(ARCHIVE_CTE, """
-SELECT _id, date, {'year': CAST(year(ts) AS INTEGER), 'month': CAST(month(ts) AS INTEGER),
-                   'day': CAST(day(ts) AS INTEGER), 'hour': CAST(hour(ts) AS INTEGER),
-                   'minute': CAST(minute(ts) AS INTEGER)} AS time
+SELECT _id, date, {'year': CAST(year(timezone('UTC', ts)) AS INTEGER), 'month': CAST(month(timezone('UTC', ts)) AS INTEGER),
+                   'day': CAST(day(timezone('UTC', ts)) AS INTEGER), 'hour': CAST(hour(timezone('UTC', ts)) AS INTEGER),
+                   'minute': CAST(minute(timezone('UTC', ts)) AS INTEGER)} AS time
 FROM archive""")
 
 
@@ -103,7 +103,7 @@ def index_lookup_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return _time_lookup(spark, data_dir, F.col("time.hour") == 10)
 
 
-INDEX_LOOKUP_HOUR_SQL = with_ctes(ARCHIVE_CTE, "SELECT _id FROM archive WHERE hour(ts) = 10")
+INDEX_LOOKUP_HOUR_SQL = with_ctes(ARCHIVE_CTE, "SELECT _id FROM archive WHERE hour(timezone('UTC', ts)) = 10")
 
 
 def index_lookup_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +111,7 @@ def index_lookup_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return _time_lookup(spark, data_dir, F.col("time.day") == 24)
 
 
-INDEX_LOOKUP_DAY_SQL = with_ctes(ARCHIVE_CTE, "SELECT _id FROM archive WHERE day(ts) = 24")
+INDEX_LOOKUP_DAY_SQL = with_ctes(ARCHIVE_CTE, "SELECT _id FROM archive WHERE day(timezone('UTC', ts)) = 24")
 
 
 def index_lookup_day_hour(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +119,7 @@ def index_lookup_day_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return _time_lookup(spark, data_dir, (F.col("time.day") == 24) & (F.col("time.hour") == 12))
 
 
-INDEX_LOOKUP_DAY_HOUR_SQL = with_ctes(ARCHIVE_CTE, "SELECT _id FROM archive WHERE day(ts) = 24 AND hour(ts) = 12")
+INDEX_LOOKUP_DAY_HOUR_SQL = with_ctes(ARCHIVE_CTE, "SELECT _id FROM archive WHERE day(timezone('UTC', ts)) = 24 AND hour(timezone('UTC', ts)) = 12")
 
 
 def index_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,7 +130,7 @@ def index_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 INDEX_FETCH_SQL = with_ctes(ARCHIVE_CTE, """
-SELECT _id, content, "isHot", ts, date FROM archive WHERE day(ts) = 24 AND hour(ts) = 12""")
+SELECT _id, content, "isHot", ts, date FROM archive WHERE day(timezone('UTC', ts)) = 24 AND hour(timezone('UTC', ts)) = 12""")
 
 
 def hot_index_lookup(spark: SparkSession, data_dir: str, date: dt.date = HOT_LOOKUP_DATE) -> DataFrame:

@@ -81,7 +81,7 @@ def daily_link_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DAILY_LINK_COUNTS_SQL = with_ctes(CLICKS_CTE, """
-SELECT CAST(ts AS DATE) AS date, path, count(*) AS clicks FROM clicks GROUP BY ALL""")
+SELECT CAST(timezone('UTC', ts) AS DATE) AS date, path, count(*) AS clicks FROM clicks GROUP BY ALL""")
 
 
 def top_links_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +92,7 @@ def top_links_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 TOP_LINKS_DAILY_SQL = with_ctes(CLICKS_CTE, """
 SELECT * FROM (
   SELECT date, path, clicks, CAST(rank() OVER (PARTITION BY date ORDER BY clicks DESC) AS INTEGER) AS rank
-  FROM (SELECT CAST(ts AS DATE) AS date, path, count(*) AS clicks FROM clicks GROUP BY ALL)
+  FROM (SELECT CAST(timezone('UTC', ts) AS DATE) AS date, path, count(*) AS clicks FROM clicks GROUP BY ALL)
 ) WHERE rank <= 10""")
 
 

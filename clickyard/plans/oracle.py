@@ -54,7 +54,7 @@ archive AS (
            coalesce(json_type(value, '$.isHot') = 'BOOLEAN' AND CAST(json_extract(value, '$.isHot') AS BOOLEAN), false)
            OR coalesce(json_type(value, '$.hot') = 'BOOLEAN' AND CAST(json_extract(value, '$.hot') AS BOOLEAN), false)
          ELSE false END AS "isHot",
-         ts, CAST(ts AS DATE) AS date
+         ts, CAST(timezone('UTC', ts) AS DATE) AS date
   FROM decoded
 )"""
 

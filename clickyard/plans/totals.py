@@ -32,7 +32,7 @@ def totals_merge(spark: SparkSession, data_dir: str, day: dt.date = MERGE_DAY) -
 TOTALS_MERGE_SQL = with_ctes(PATHS_CTE, """
 SELECT p.path AS _id, coalesce(max(t.total), 0) + count(*) AS total
 FROM paths p LEFT JOIN link_totals t ON t._id = p.path
-WHERE CAST(p.ts AS DATE) = DATE '2026-03-01'
+WHERE CAST(timezone('UTC', p.ts) AS DATE) = DATE '2026-03-01'
 GROUP BY p.path""")
 
 
@@ -53,7 +53,7 @@ TOTALS_UPSERT_SQL = with_ctes(PATHS_CTE + """,
 merged AS (
   SELECT p.path AS _id, coalesce(max(t.total), 0) + count(*) AS total
   FROM paths p LEFT JOIN link_totals t ON t._id = p.path
-  WHERE CAST(p.ts AS DATE) = DATE '2026-03-01'
+  WHERE CAST(timezone('UTC', p.ts) AS DATE) = DATE '2026-03-01'
   GROUP BY p.path
 )""", """
 SELECT _id, total FROM link_totals WHERE _id NOT IN (SELECT _id FROM merged)
@@ -70,7 +70,7 @@ def totals_history(spark: SparkSession, data_dir: str) -> DataFrame:
 TOTALS_HISTORY_SQL = with_ctes(PATHS_CTE, """
 SELECT d.date, d._id,
        coalesce(t.total, 0) + sum(d.n) OVER (PARTITION BY d._id ORDER BY d.date) AS total
-FROM (SELECT CAST(ts AS DATE) AS date, path AS _id, count(*) AS n FROM paths GROUP BY ALL) d
+FROM (SELECT CAST(timezone('UTC', ts) AS DATE) AS date, path AS _id, count(*) AS n FROM paths GROUP BY ALL) d
 LEFT JOIN link_totals t ON t._id = d._id""")
 
 

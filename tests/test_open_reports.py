@@ -56,12 +56,12 @@ def test_path_variants_brute_force(spark, scale):
 def test_approx_distinct_within_five_percent(spark, scale):
     d = data_dir(scale)
     con = duck(d)
-    exact = dict(_clicks(con, "SELECT CAST(ts AS DATE), count(DISTINCT path) FROM clicks GROUP BY 1"))
+    exact = dict(_clicks(con, "SELECT CAST(timezone('UTC', ts) AS DATE), count(DISTINCT path) FROM clicks GROUP BY 1"))
     got = {r["date"]: r["paths"] for r in AP.approx_distinct_paths_daily(spark, d).collect()}
     assert set(got) == set(exact)
     assert all(abs(got[k] - v) <= 0.05 * v for k, v in exact.items())
     devices = dict(con.execute(with_ctes(MESSAGES_CTE, """
-        SELECT CAST(ts AS DATE), count(DISTINCT "key") FROM msgs
+        SELECT CAST(timezone('UTC', ts) AS DATE), count(DISTINCT "key") FROM msgs
         WHERE topic = 'mobile-clicks-v2' AND "key" IS NOT NULL GROUP BY 1""")).fetchall())
     got = {r["date"]: r["devices"] for r in AP.approx_daily_devices(spark, d).collect()}
     assert set(got) == set(devices)
@@ -100,7 +100,7 @@ def test_lateness_quantiles_rank_error(spark, scale):
 
 def test_forecast_brute_force(spark):
     d = data_dir("odd")
-    daily = _clicks(duck(d), "SELECT CAST(ts AS DATE) AS date, path, count(*) FROM clicks GROUP BY ALL")
+    daily = _clicks(duck(d), "SELECT CAST(timezone('UTC', ts) AS DATE) AS date, path, count(*) FROM clicks GROUP BY ALL")
     end = max(r[0] for r in daily)
     series = defaultdict(lambda: np.zeros(28))
     for date, path, n in daily:
