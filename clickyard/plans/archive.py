@@ -21,6 +21,8 @@ from clickyard.plans.oracle import ARCHIVE_CTE, with_ctes
 
 # The date looked up by ``hot_index_lookup``.
 HOT_LOOKUP_DATE = dt.date(2026, 3, 24)
+# The link looked up by ``path_index_lookup``.
+PATH_LOOKUP = "/home"
 
 
 @dataclass
@@ -164,3 +166,21 @@ SELECT _id, date,
                  AND json_type(content, '$.path') = 'VARCHAR'
             THEN json_extract_string(content, '$.path') END AS path
 FROM archive""")
+
+
+def path_index_lookup(spark: SparkSession, data_dir: str, path: str = PATH_LOOKUP) -> DataFrame:
+    """Ids of archived messages whose payload path is exactly ``path``, served by the path index.
+
+    The path index is built over the whole archive (as ``archive_reindex``
+    does); the equality is pushed into the index scan.
+    """
+    loc = build_archive(spark, data_dir, indexes=())
+    A.write_partitioned(A.path_index(read_archive(spark, loc)), loc.index("path_index"))
+    idx = A.read_partitioned(spark, loc.index("path_index"), A.PATH_SCHEMA)
+    return A.lookup(idx, F.col("path") == F.lit(path))
+
+
+PATH_INDEX_LOOKUP_SQL = with_ctes(ARCHIVE_CTE, """
+SELECT a._id FROM archive a JOIN decoded d
+  ON a._id = d.topic || '-' || CAST(d."partition" AS VARCHAR) || '-' || CAST(d."offset" AS VARCHAR)
+WHERE (d.reason IS NULL OR d.reason = 'bad_hot') AND json_extract_string(d.value, '$.path') = '/home'""")

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from clickyard.functions.keys import dotted_key
 from clickyard.functions.payload import decode_clicks
 from clickyard.operators.messages import IDENTITY
-from clickyard.streaming.common import Trigger, drop_redelivered
+from clickyard.streaming.common import Trigger, drop_redelivered, unique_name
 
 
 def start_message_dedup(log_stream: DataFrame, root: str, trigger: Trigger | None = None,
@@ -20,7 +20,7 @@ def start_message_dedup(log_stream: DataFrame, root: str, trigger: Trigger | Non
     not written twice; the de-duplication state drops copies across batches.
     """
     distinct = drop_redelivered(log_stream.select(*IDENTITY, "ts", "key", "value"), horizon=dedup_horizon)
-    writer = (distinct.writeStream.queryName("message_dedup").format("parquet")
+    writer = (distinct.writeStream.queryName(unique_name("message_dedup")).format("parquet")
               .option("checkpointLocation", f"{root}/checkpoint").outputMode("append")
               .option("path", f"{root}/messages"))
     return (trigger or Trigger()).apply(writer).start()
@@ -46,7 +46,7 @@ def start_event_time_windows(log_stream: DataFrame, root: str, width: str = "1 h
               .agg(F.count(F.lit(1)).alias("total"))
               .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                       "_id", "total"))
-    writer = (counts.writeStream.queryName("event_time_windows").format("parquet")
+    writer = (counts.writeStream.queryName(unique_name("event_time_windows")).format("parquet")
               .option("checkpointLocation", f"{root}/checkpoint").outputMode("append")
               .option("path", f"{root}/windows"))
     return (trigger or Trigger()).apply(writer).start()
