@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickyard.operators import counts
-from clickyard.operators.messages import IDENTITY, publish_messages, rejected_messages, valid_clicks
+from clickyard.operators.messages import IDENTITY, publish_messages, rejected_messages, valid_clicks, with_date
 from clickyard.plans.common import clicks, output_dir, tables
 from clickyard.plans.oracle import CLICKS_CTE, DECODED_CTE, with_ctes
 
@@ -26,17 +26,21 @@ CLICK_DECODE_SQL = with_ctes(CLICKS_CTE, "SELECT topic, \"partition\", \"offset\
 def split_clicks(spark: SparkSession, data_dir: str, out: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Write accepted clicks and quarantined rejects side by side; return (clicks, rejects).
 
-    ``out/clicks`` and ``out/rejects`` are written by two scans of the log rather
-    than by caching it: at log scale a second columnar scan is cheaper than
-    holding the decoded log in executor memory.
+    ``out/clicks`` (partitioned by UTC date) holds the decoded clicks, so later
+    reports can read narrow decoded columns and prune days instead of parsing
+    the log again; ``out/rejects`` keeps each rejected payload with its reason.
+    They are written by two scans of the log rather than by caching it: at log
+    scale a second columnar scan is cheaper than holding the decoded log in
+    executor memory.
     """
     out = out or output_dir(spark, "clicks")
     log = tables(spark, data_dir).messages()
-    accepted = valid_clicks(log)
+    accepted = with_date(valid_clicks(log))
     rejects = rejected_messages(log).select(*IDENTITY, "value", "reason")
-    accepted.write.mode("overwrite").parquet(f"{out}/clicks")
+    accepted.write.mode("overwrite").partitionBy("date").parquet(f"{out}/clicks")
     rejects.write.mode("overwrite").parquet(f"{out}/rejects")
-    return spark.read.parquet(f"{out}/clicks"), spark.read.parquet(f"{out}/rejects")
+    return (spark.read.parquet(f"{out}/clicks").select(*IDENTITY, "ts", "path", "hot"),
+            spark.read.parquet(f"{out}/rejects"))
 
 
 def click_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
