@@ -27,6 +27,9 @@ from pyspark.sql import functions as F
 # Reasons a payload is not a valid click, in the order they are tested.
 REJECT_REASONS = ("null_value", "unparsable", "not_object", "duplicate_key", "bad_path", "bad_hot")
 
+# A well-formed JSON string literal: no raw control characters, escapes allowed.
+_JSON_STRING = r'"(?:[^"\\\x00-\x1f]|\\.)*"'
+
 
 def _object_sql(value: str) -> str:
     # First non-blank character (JSON blanks: space, tab, CR, LF) is '{'.
@@ -85,7 +88,8 @@ def json_type_name(v: Column) -> Column:
 # The decoded fields, over the columns of steps 1 and 2.
 _REASON_SQL = """CASE
   WHEN {v} IS NULL THEN 'null_value'
-  WHEN NOT _one AND coalesce(json_array_length(concat('[', {v}, ']')) <> 1, true) THEN 'unparsable'
+  WHEN NOT _one AND (coalesce(json_array_length(concat('[', {v}, ']')) <> 1, true) OR coalesce(_bad, false))
+    THEN 'unparsable'
   WHEN NOT _obj THEN 'not_object'
   WHEN NOT _one THEN 'duplicate_key'
   WHEN coalesce(_pt <> 'STRING', true) THEN 'bad_path'
@@ -120,7 +124,12 @@ def decode_clicks(df: DataFrame, value_col: str = "value") -> DataFrame:
                "AND try_variant_get(_w, '$[1]', 'variant') IS NULL").alias("_one"),
         F.expr(_field_type_sql("path")).alias("_pt"),
         F.expr(_field_type_sql("hot")).alias("_ht"),
-        F.expr(_field_type_sql("isHot")).alias("_it"))
+        F.expr(_field_type_sql("isHot")).alias("_it"),
+        # Only for payloads the variant parser refused: after removing every
+        # well-formed string literal, a quote left over marks a malformed string
+        # (e.g. a raw control character), which the lenient length check allows.
+        F.when(~F.col("_one"), F.regexp_replace(F.col(v), F.lit(_JSON_STRING), F.lit("")).contains('"'))
+        .alias("_bad"))
     fields = (f"inline(array(named_struct('reason', {_REASON_SQL.format(v=v)}, 'path', {_PATH_SQL}, "
               f"'hot', {_HOT_SQL}, 'isHot', {_IS_HOT_SQL})))")
     return step2.select(*keep, F.expr(fields)).withColumn("valid", F.col("reason").isNull())

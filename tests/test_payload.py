@@ -34,6 +34,11 @@ CASES = [
     ('ping', "unparsable", None, None, False),
     ('{"path":"/a","hot":true} trailing', "unparsable", None, None, False),
     ('{"path":"/a","hot":true}{"path":"/b","hot":true}', "unparsable", None, None, False),
+    ('{"path":"/a\x01b","hot":true}', "unparsable", None, None, False),
+    ('{"path":"/a\tb","hot":true}', "unparsable", None, None, False),
+    ('{\n"path":"/a",\t"hot":true}\r\n', None, "/a", True, True),
+    ('{"path":"/a\\"q","hot":true,"x":"\\\\"}', None, '/a"q', True, True),
+    ('{"path":"/a","hot":true,"x":"\x02","x":1}', "unparsable", None, None, False),
     (None, "null_value", None, None, False),
 ]
 
