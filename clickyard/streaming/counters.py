@@ -1,47 +1,86 @@
 """Streaming session counters: increments from many writer tasks, each applied once.
 
-Increments are de-duplicated by ``incr_id`` in streaming state, so a copy
-delivered in a later batch or after a restart adds nothing.  Each batch sums
-its deltas per session and upserts the touched sessions into the counters
-snapshot (NULL stored counts read as 0; unknown sessions start at 0).
+The running sums live in Spark's streaming state, not in the output table:
+
+1. increments are de-duplicated by ``incr_id`` (a copy delivered in a later
+   batch or after a restart adds nothing);
+2. ``groupBy("_id").sum(delta)`` in update mode keeps, per session, the sum of
+   its deltas since the stream started, and emits per micro-batch only the
+   sessions whose sum changed;
+3. the sink appends those changed rows to ``changes/batch=<n>`` (a replay of
+   batch ``n`` rewrites the same rows into the same folder), and every
+   ``compact_every`` batches folds the changes into ``compact/batch=<n>``,
+   the latest sum per session.
+
+So a micro-batch writes only what it changed, whatever the number of stored
+sessions.  The counters table (stored count, NULL read as 0, plus the summed
+deltas) is assembled when it is read.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from clickyard.operators.counters import apply_deltas, session_deltas
-from clickyard.operators.totals import upsert
 from clickyard.sources.snapshots import SnapshotTable
-from clickyard.sources.tables import COUNTERS_SCHEMA
-from clickyard.streaming.common import Trigger, drop_redelivered, start_foreach_batch
+from clickyard.streaming.common import Trigger, drop_redelivered, unique_name
+
+SUMS_SCHEMA = T.StructType([
+    T.StructField("_id", T.StringType()),
+    T.StructField("added", T.LongType()),
+])
 
 
 class CountersSink:
-    """foreachBatch function maintaining the counters table."""
+    """foreachBatch function recording the sessions whose summed deltas changed."""
+
+    def __init__(self, spark: SparkSession, root: str, initial: DataFrame, compact_every: int = 20):
+        self.spark = spark
+        self.initial = initial.select("_id", F.col("count").alias("_stored"))
+        self.compact_every = compact_every
+        self.changes = SnapshotTable(spark, f"{root}/changes", SUMS_SCHEMA, keep=0)
+        self.compacted = SnapshotTable(spark, f"{root}/compact", SUMS_SCHEMA, keep=2)
 
-    def __init__(self, spark: SparkSession, root: str, initial: DataFrame):
-        self.initial = initial.select("_id", F.coalesce("count", F.lit(0)).cast("long").alias("count"))
-        self.counters = SnapshotTable(spark, f"{root}/counters", COUNTERS_SCHEMA)
+    def __call__(self, changed: DataFrame, batch_id: int) -> None:
+        self.changes.write(changed.select("_id", "added"), batch_id)
+        if (batch_id + 1) % self.compact_every == 0 and not self.compacted.is_committed(batch_id):
+            self.compacted.write(self.sums(upto=batch_id), batch_id)
+            self.changes.drop_written(batch_id)
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if self.counters.is_committed(batch_id):
-            return
-        prev = self.counters.read(below=batch_id, initial=self.initial)
-        deltas = session_deltas(batch)
-        touched = apply_deltas(prev.join(deltas.select("_id"), "_id", "left_semi"), deltas)
-        self.counters.write(upsert(prev, touched), batch_id)
+    def sums(self, upto: int | None = None) -> DataFrame:
+        """_id, added: the latest summed deltas per session (up to batch ``upto``)."""
+        base = self.compacted.latest(None if upto is None else upto + 1)
+        parts = []
+        if base is not None:
+            parts.append(self.compacted.read(below=base + 1).withColumn("_batch", F.lit(base)))
+        for n in self.changes.committed():
+            if (base is None or n > base) and (upto is None or n <= upto):
+                parts.append(self.spark.read.schema(SUMS_SCHEMA).parquet(self.changes.path(n))
+                             .withColumn("_batch", F.lit(n)))
+        if not parts:
+            return self.spark.createDataFrame([], SUMS_SCHEMA)
+        rows = parts[0]
+        for p in parts[1:]:
+            rows = rows.unionByName(p)
+        return rows.groupBy("_id").agg(F.max_by("added", "_batch").alias("added"))
 
     def result(self) -> DataFrame:
-        return self.counters.read(initial=self.initial)
+        """_id, count for every stored or incremented session."""
+        return (self.initial.join(self.sums(), "_id", "full")
+                .select("_id", (F.coalesce("_stored", F.lit(0)) + F.coalesce("added", F.lit(0)))
+                        .cast("long").alias("count")))
 
 
 def start_counters(increments: DataFrame, stored: DataFrame, root: str, trigger: Trigger | None = None,
-                   dedup_horizon: str | None = None) -> tuple[StreamingQuery, CountersSink]:
+                   dedup_horizon: str | None = None, compact_every: int = 20) -> tuple[StreamingQuery, CountersSink]:
     """Start the counters pipeline over a stream of increments, from ``stored`` counters."""
-    sink = CountersSink(increments.sparkSession, root, stored)
-    stream = drop_redelivered(increments.select("incr_id", "feed", "_id", "delta", "ts"), ["incr_id"],
-                              horizon=dedup_horizon)
-    return start_foreach_batch(stream, sink, f"{root}/checkpoint", "counters", trigger), sink
+    sink = CountersSink(increments.sparkSession, root, stored, compact_every)
+    distinct = drop_redelivered(increments.select("incr_id", "feed", "_id", "delta", "ts"), ["incr_id"],
+                                horizon=dedup_horizon)
+    sums = distinct.groupBy("_id").agg(F.sum(F.coalesce("delta", F.lit(0))).cast("long").alias("added"))
+    writer = (sums.writeStream.queryName(unique_name("counters"))
+              .option("checkpointLocation", f"{root}/checkpoint")
+              .outputMode("update").foreachBatch(sink))
+    return (trigger or Trigger()).apply(writer).start(), sink
