@@ -8,10 +8,6 @@ which maps spelling variants to a link through a normal form.
 
 from __future__ import annotations
 
-import re
-import unicodedata
-from urllib.parse import unquote
-
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,32 +16,51 @@ from pyspark.sql import types as T
 from clickyard.operators.counts import link_counts
 from clickyard.operators.joins import bounded_broadcast
 
-_SLASH_RUNS = re.compile(r"/{2,}")
-
 
-def normal_form(path: str | None) -> str | None:
-    """Normal form of a path for matching variants of one link.
+def _make_normal_form():
+    """Build the normal-form function from standard-library pieces only.
 
-    Trim white space at both ends, decode ``%XX`` UTF-8 escapes, Unicode NFC,
-    lower-case, collapse runs of ``/``, and drop a trailing ``/`` unless the
-    result is ``/``.
+    Built inside a function, it is shipped to Python workers by value, so
+    executors need nothing of this package installed.
     """
-    if path is None:
-        return None
-    s = path.strip()
-    s = unquote(s, encoding="utf-8", errors="replace")
-    s = unicodedata.normalize("NFC", s)
-    s = s.lower()
-    s = _SLASH_RUNS.sub("/", s)
-    if len(s) > 1 and s.endswith("/"):
-        s = s[:-1]
-    return s
-
-
-@F.pandas_udf(T.StringType())
-def normal_form_udf(paths: pd.Series) -> pd.Series:
-    """Vectorised :func:`normal_form`; applied to distinct paths only."""
-    return paths.map(normal_form)
+    import re
+    import unicodedata
+    from urllib.parse import unquote
+
+    slash_runs = re.compile(r"/{2,}")
+
+    def normal_form(path):
+        if path is None:
+            return None
+        s = path.strip()
+        s = unquote(s, encoding="utf-8", errors="replace")
+        s = unicodedata.normalize("NFC", s)
+        s = s.lower()
+        s = slash_runs.sub("/", s)
+        if len(s) > 1 and s.endswith("/"):
+            s = s[:-1]
+        return s
+
+    return normal_form
+
+
+normal_form = _make_normal_form()
+normal_form.__doc__ = """Normal form of a path for matching variants of one link.
+
+Trim white space at both ends, decode ``%XX`` UTF-8 escapes, Unicode NFC,
+lower-case, collapse runs of ``/``, and drop a trailing ``/`` unless the
+result is ``/``.
+"""
+
+
+def normal_form_udf(col):
+    """Vectorised :func:`normal_form` as a pandas UDF column; applied to distinct paths only."""
+    one = _make_normal_form()
+
+    def normalize(paths: pd.Series) -> pd.Series:
+        return paths.map(one)
+
+    return F.pandas_udf(normalize, T.StringType())(col)
 
 
 def unknown_paths(clicks: DataFrame, catalog: DataFrame) -> DataFrame:
