@@ -7,10 +7,9 @@ The running sums live in Spark's streaming state, not in the output table:
 2. ``groupBy("_id").sum(delta)`` in update mode keeps, per session, the sum of
    its deltas since the stream started, and emits per micro-batch only the
    sessions whose sum changed;
-3. the sink appends those changed rows to ``changes/batch=<n>`` (a replay of
-   batch ``n`` rewrites the same rows into the same folder), and every
-   ``compact_every`` batches folds the changes into ``compact/batch=<n>``,
-   the latest sum per session.
+3. the sink records those changed rows for batch ``n`` once (a replay finds
+   them committed), and every ``compact_every`` batches folds the changes into
+   the latest sum per session (see :mod:`clickyard.sources.changes`).
 
 So a micro-batch writes only what it changed, whatever the number of stored
 sessions.  The counters table (stored count, NULL read as 0, plus the summed
@@ -24,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from clickyard.sources.snapshots import SnapshotTable
+from clickyard.sources.changes import ChangeLog
 from clickyard.streaming.common import Trigger, drop_redelivered, unique_name
 
 SUMS_SCHEMA = T.StructType([
@@ -33,42 +32,24 @@ SUMS_SCHEMA = T.StructType([
 ])
 
 
+def fold_latest_sum(rows: DataFrame) -> DataFrame:
+    """Per session, its running sum from the newest batch (the state emits running sums)."""
+    return rows.groupBy("_id").agg(F.max_by("added", "_batch").alias("added"))
+
+
 class CountersSink:
     """foreachBatch function recording the sessions whose summed deltas changed."""
 
     def __init__(self, spark: SparkSession, root: str, initial: DataFrame, compact_every: int = 20):
-        self.spark = spark
         self.initial = initial.select("_id", F.col("count").alias("_stored"))
-        self.compact_every = compact_every
-        self.changes = SnapshotTable(spark, f"{root}/changes", SUMS_SCHEMA, keep=0)
-        self.compacted = SnapshotTable(spark, f"{root}/compact", SUMS_SCHEMA, keep=2)
+        self.sums = ChangeLog(spark, f"{root}/sums", SUMS_SCHEMA, fold_latest_sum, compact_every)
 
     def __call__(self, changed: DataFrame, batch_id: int) -> None:
-        self.changes.write(changed.select("_id", "added"), batch_id)
-        if (batch_id + 1) % self.compact_every == 0 and not self.compacted.is_committed(batch_id):
-            self.compacted.write(self.sums(upto=batch_id), batch_id)
-            self.changes.drop_written(batch_id)
-
-    def sums(self, upto: int | None = None) -> DataFrame:
-        """_id, added: the latest summed deltas per session (up to batch ``upto``)."""
-        base = self.compacted.latest(None if upto is None else upto + 1)
-        parts = []
-        if base is not None:
-            parts.append(self.compacted.read(below=base + 1).withColumn("_batch", F.lit(base)))
-        for n in self.changes.committed():
-            if (base is None or n > base) and (upto is None or n <= upto):
-                parts.append(self.spark.read.schema(SUMS_SCHEMA).parquet(self.changes.path(n))
-                             .withColumn("_batch", F.lit(n)))
-        if not parts:
-            return self.spark.createDataFrame([], SUMS_SCHEMA)
-        rows = parts[0]
-        for p in parts[1:]:
-            rows = rows.unionByName(p)
-        return rows.groupBy("_id").agg(F.max_by("added", "_batch").alias("added"))
+        self.sums.append(changed.select("_id", "added"), batch_id)
 
     def result(self) -> DataFrame:
         """_id, count for every stored or incremented session."""
-        return (self.initial.join(self.sums(), "_id", "full")
+        return (self.initial.join(self.sums.current(), "_id", "full")
                 .select("_id", (F.coalesce("_stored", F.lit(0)) + F.coalesce("added", F.lit(0)))
                         .cast("long").alias("count")))
 

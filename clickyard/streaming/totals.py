@@ -1,55 +1,72 @@
 """Streaming all-time totals per raw path, added to the totals already stored.
 
-The state of this pipeline is its output table: batch ``n`` reads the snapshot
-committed below ``n`` (or the stored totals, NULL read as 0, before the first
-batch), adds the batch's counts to the keys it touched, and writes snapshot
-``n`` as a keyed upsert: changed keys are replaced, all others carried over.
-Messages without a readable string ``path`` are set aside in a quarantine
-table; ``hot`` is not needed to count.
+Each micro-batch counts its messages per raw path and records only those
+counts (the keys it changed); the totals table is the stored totals (NULL read
+as 0) plus the folded counts, compacted every few batches (see
+:mod:`clickyard.sources.changes`).  Counts add up, so the result does not
+depend on how the stream is cut into batches.  Messages without a readable
+string ``path`` are set aside in a quarantine table; ``hot`` is not needed.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from clickyard.functions.payload import decode_clicks
 from clickyard.operators.messages import IDENTITY
-from clickyard.operators.totals import batch_delta, merge_batch, upsert
-from clickyard.sources.snapshots import SnapshotTable
-from clickyard.sources.tables import TOTALS_SCHEMA
+from clickyard.operators.totals import batch_delta
+from clickyard.sources.changes import ChangeLog
 from clickyard.streaming.common import Trigger, drop_redelivered, start_foreach_batch
 from clickyard.streaming.views import write_quarantine
 
 
+DELTA_SCHEMA = T.StructType([
+    T.StructField("_id", T.StringType()),
+    T.StructField("delta", T.LongType()),
+])
+
+
+def fold_sum(rows: DataFrame) -> DataFrame:
+    """Per key, the sum of its counted messages over the folded batches."""
+    return rows.groupBy("_id").agg(F.sum("delta").cast("long").alias("delta"))
+
+
 class TotalsSink:
-    """foreachBatch function maintaining the running-totals table."""
+    """foreachBatch function maintaining the running totals.
+
+    Each batch writes only its counts per touched path; the totals are the
+    stored totals (NULL read as 0) plus the folded counts.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, initial: DataFrame):
+    def __init__(self, spark: SparkSession, root: str, initial: DataFrame, compact_every: int = 20):
         self.root = root
-        self.initial = initial.select("_id", F.coalesce("total", F.lit(0)).cast("long").alias("total"))
-        self.totals = SnapshotTable(spark, f"{root}/totals", TOTALS_SCHEMA)
+        self.initial = initial.select("_id", F.col("total").alias("_stored"))
+        self.counts = ChangeLog(spark, f"{root}/counts", DELTA_SCHEMA, fold_sum, compact_every)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if self.totals.is_committed(batch_id):
+        if self.counts.changes.is_committed(batch_id):
             return
         decoded = decode_clicks(batch.select(*IDENTITY, "ts", "value")).persist()
         try:
             write_quarantine(decoded.filter(F.col("path").isNull()), f"{self.root}/quarantine", batch_id)
-            prev = self.totals.read(below=batch_id, initial=self.initial)
-            changed = merge_batch(batch_delta(decoded.filter(F.col("path").isNotNull())), prev)
-            self.totals.write(upsert(prev, changed), batch_id)
+            self.counts.append(batch_delta(decoded.filter(F.col("path").isNotNull())), batch_id)
         finally:
             decoded.unpersist()
 
     def result(self) -> DataFrame:
-        return self.totals.read(initial=self.initial)
+        """_id, total for every stored or counted path."""
+        return (self.initial.join(self.counts.current(), "_id", "full")
+                .select("_id", (F.coalesce("_stored", F.lit(0)) + F.coalesce("delta", F.lit(0)))
+                        .cast("long").alias("total")))
 
 
 def start_running_totals(log_stream: DataFrame, stored: DataFrame, root: str, trigger: Trigger | None = None,
-                         dedup_horizon: str | None = None) -> tuple[StreamingQuery, TotalsSink]:
+                         dedup_horizon: str | None = None,
+                         compact_every: int = 20) -> tuple[StreamingQuery, TotalsSink]:
     """Start the running-totals pipeline; ``stored`` are the totals to start from."""
-    sink = TotalsSink(log_stream.sparkSession, root, stored)
+    sink = TotalsSink(log_stream.sparkSession, root, stored, compact_every)
     stream = drop_redelivered(log_stream.select(*IDENTITY, "ts", "value"), horizon=dedup_horizon)
     return start_foreach_batch(stream, sink, f"{root}/checkpoint", "running_totals", trigger), sink
