@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -36,6 +37,7 @@ def work_root(spark: SparkSession) -> str:
 
     Jobs that cut lineage, keep streaming checkpoints or write intermediate
     tables put them below this folder, so that every executor can reach them.
+    Only a local-mode session without the setting gets a fresh folder of its own.
     """
     root = None
     get_dir = getattr(spark.sparkContext, "getCheckpointDir", None)
@@ -43,6 +45,11 @@ def work_root(spark: SparkSession) -> str:
         root = get_dir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root and spark.sparkContext.master.startswith("local"):
+        # A local session has no other machines to share with: a fresh folder
+        # on this machine serves, as in tests.  A cluster must name one.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by all executors")
