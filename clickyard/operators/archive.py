@@ -62,6 +62,17 @@ def time_index(records: DataFrame) -> DataFrame:
     return records.select("_id", "date", calendar_parts(F.col("ts")).alias("time"))
 
 
+def time_index_from_log(log: DataFrame) -> DataFrame:
+    """The time index straight from a log: one row per distinct message identity.
+
+    The index needs only identity and time, so no payload is parsed; it holds
+    exactly the ids the archive holds (one record per distinct message).
+    """
+    msgs = log.select(*IDENTITY, "ts").distinct()
+    return msgs.select(message_id(F.col("topic"), F.col("partition"), F.col("offset")).alias("_id"),
+                       utc_date(F.col("ts")).alias("date"), calendar_parts(F.col("ts")).alias("time"))
+
+
 def hot_index(records: DataFrame) -> DataFrame:
     """_id, date, isHot per archived record; cold records included."""
     return records.select("_id", "date", "isHot")

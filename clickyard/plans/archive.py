@@ -76,9 +76,20 @@ def read_hot_index(spark: SparkSession, loc: ArchiveLocation) -> DataFrame:
     return A.read_partitioned(spark, loc.hot_index, A.HOT_SCHEMA)
 
 
+def write_time_index(spark: SparkSession, data_dir: str, root: str | None = None) -> ArchiveLocation:
+    """Write only the time index, partitioned by date, from the log's distinct messages.
+
+    Its rows are the archive's ids with their calendar parts; as the index
+    needs no payload, no JSON is parsed and the archive itself is not rewritten.
+    """
+    loc = ArchiveLocation(root or output_dir(spark, "archive"))
+    A.write_partitioned(A.time_index_from_log(tables(spark, data_dir).messages()), loc.time_index)
+    return loc
+
+
 def time_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time index: one row per archived message with its UTC calendar parts."""
-    return read_time_index(spark, build_archive(spark, data_dir, indexes=("time",)))
+    return read_time_index(spark, write_time_index(spark, data_dir))
 
 
 TIME_INDEX_SQL = with_ctes(ARCHIVE_CTE, """
@@ -97,7 +108,7 @@ HOT_INDEX_SQL = with_ctes(ARCHIVE_CTE, "SELECT _id, date, \"isHot\" FROM archive
 
 
 def _time_lookup(spark: SparkSession, data_dir: str, condition: Column) -> DataFrame:
-    return A.lookup(read_time_index(spark, build_archive(spark, data_dir, indexes=("time",))), condition)
+    return A.lookup(read_time_index(spark, write_time_index(spark, data_dir)), condition)
 
 
 def index_lookup_hour(spark: SparkSession, data_dir: str) -> DataFrame:
