@@ -73,6 +73,18 @@ def time_index_from_log(log: DataFrame) -> DataFrame:
                        utc_date(F.col("ts")).alias("date"), calendar_parts(F.col("ts")).alias("time"))
 
 
+def hot_index_from_log(log: DataFrame) -> DataFrame:
+    """The hot index straight from a log: decoded flags of the distinct messages.
+
+    Decoding happens before de-duplication and only (_id, date, isHot) is
+    shuffled, not the payloads.
+    """
+    decoded = decode_clicks(log.select(*IDENTITY, "ts", "value"))
+    return (decoded.select(message_id(F.col("topic"), F.col("partition"), F.col("offset")).alias("_id"),
+                           utc_date(F.col("ts")).alias("date"), "isHot")
+            .distinct())
+
+
 def hot_index(records: DataFrame) -> DataFrame:
     """_id, date, isHot per archived record; cold records included."""
     return records.select("_id", "date", "isHot")

@@ -1,10 +1,12 @@
 """The archive job and the lookups its indexes serve.
 
 ``build_archive`` writes the archive and its indexes, each partitioned by UTC
-date, from every distinct message of the log.  The lookups then read the
-written indexes: a filter on ``time.hour`` or ``time.day`` is pushed into the
-Parquet scan as a nested-field predicate, and a filter on ``date`` prunes
-partitions.
+date, from every distinct message of the log.  A job that needs only one
+index writes just that index from the log's distinct messages (the same ids
+the archive holds): the time index needs no payload parsing at all.  The
+lookups then read the written indexes: a filter on ``time.hour`` or
+``time.day`` is pushed into the Parquet scan as a nested-field predicate, and
+a filter on ``date`` prunes partitions.
 """
 
 from __future__ import annotations
@@ -99,9 +101,16 @@ SELECT _id, date, {'year': CAST(year(timezone('UTC', ts)) AS INTEGER), 'month':
 FROM archive""")
 
 
+def write_hot_index(spark: SparkSession, data_dir: str, root: str | None = None) -> ArchiveLocation:
+    """Write only the hot index, partitioned by date, from the log's distinct messages."""
+    loc = ArchiveLocation(root or output_dir(spark, "archive"))
+    A.write_partitioned(A.hot_index_from_log(tables(spark, data_dir).messages()), loc.hot_index)
+    return loc
+
+
 def hot_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hot index: one row per archived message with its resolved hot flag, cold ones included."""
-    return read_hot_index(spark, build_archive(spark, data_dir, indexes=("hot",)))
+    return read_hot_index(spark, write_hot_index(spark, data_dir))
 
 
 HOT_INDEX_SQL = with_ctes(ARCHIVE_CTE, "SELECT _id, date, \"isHot\" FROM archive")
@@ -148,7 +157,7 @@ SELECT _id, content, "isHot", ts, date FROM archive WHERE day(timezone('UTC', ts
 
 def hot_index_lookup(spark: SparkSession, data_dir: str, date: dt.date = HOT_LOOKUP_DATE) -> DataFrame:
     """Ids of hot messages of one UTC date, from the hot index (one date partition is read)."""
-    idx = read_hot_index(spark, build_archive(spark, data_dir, indexes=("hot",)))
+    idx = read_hot_index(spark, write_hot_index(spark, data_dir))
     return A.lookup(idx, (F.col("date") == F.lit(date)) & F.col("isHot"))
 
 
