@@ -166,8 +166,15 @@ SELECT _id FROM archive WHERE date = DATE '2026-03-24' AND "isHot" """)
 
 
 def index_coverage_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ids present in one of archive, time index and hot index but missing from another."""
-    loc = build_archive(spark, data_dir)
+    """Ids present in one of archive, time index and hot index but missing from another.
+
+    The archive and the two indexes are written by their own jobs (the indexes
+    straight from the log), so the check compares independent builds.
+    """
+    root = output_dir(spark, "archive")
+    loc = build_archive(spark, data_dir, root, indexes=())
+    write_time_index(spark, data_dir, root)
+    write_hot_index(spark, data_dir, root)
     return A.coverage(read_archive(spark, loc), read_time_index(spark, loc), read_hot_index(spark, loc))
 
 
