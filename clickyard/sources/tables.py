@@ -96,7 +96,12 @@ def spread(df: DataFrame, keys: tuple[str, ...], min_partitions: int) -> DataFra
     decode in one or two tasks; spreading it by the row identity costs one
     shuffle that the following de-duplication then reuses instead of its own.
     """
-    if df.rdd.getNumPartitions() >= min_partitions:
+    try:
+        n = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan as it is.
+        return df
+    if n >= min_partitions:
         return df
     return df.repartition(min_partitions, *keys)
 
