@@ -89,6 +89,35 @@ def latest_view(windows: DataFrame) -> DataFrame:
             .select("_id", F.col("_w.window_start").alias("window_start"), F.col("_w.total").alias("total")))
 
 
+def latest_windows(clicks: DataFrame, width_us: int = HALF_SECOND_US) -> DataFrame:
+    """_id, window_start, total: per key, its clicks in the latest window where it has any.
+
+    For an already decoded click table: each key's newest window is a per-key
+    max (map-side combined, one row per key), and only the clicks of that
+    window are counted, through a semi join on (key, window) that AQE turns
+    into a broadcast filter when the per-key table is small.  This avoids
+    shuffling one partial count per (window, key), but reads ``clicks`` twice,
+    so over the raw log (where reading means decoding) the single pass of
+    ``latest_view(window_counts(...))`` is cheaper.
+    """
+    keyed = keyed_clicks(clicks).withColumn("window_start", window_start(F.col("ts"), width_us))
+    newest = keyed.groupBy("_id").agg(F.max("window_start").alias("window_start"))
+    return (keyed.join(newest, ["_id", "window_start"], "left_semi")
+            .groupBy("_id", "window_start").agg(F.count(F.lit(1)).alias("total")))
+
+
+def newest_window(clicks: DataFrame, width_us: int = HALF_SECOND_US) -> DataFrame:
+    """_id, total for the newest window holding any click (only its clicks are counted).
+
+    Like :func:`latest_windows`, meant for an already decoded click table.
+    """
+    keyed = keyed_clicks(clicks).withColumn("window_start", window_start(F.col("ts"), width_us))
+    newest = keyed.agg(F.max("window_start").alias("window_start"))
+    # One-row global aggregate: broadcasting it is bounded.
+    return (keyed.join(F.broadcast(newest), "window_start", "left_semi")
+            .groupBy("_id").agg(F.count(F.lit(1)).alias("total")))
+
+
 def current_view(windows: DataFrame) -> DataFrame:
     """_id, total for the newest window holding any click; other keys give no row.
 

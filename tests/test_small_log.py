@@ -113,3 +113,12 @@ def test_reindex_with_caller_columns(spark, log):
     assert sorted(by_hand.collect()) == sorted(A.hot_index(records).collect())
     paths = {r["_id"]: r["path"] for r in A.path_index(records).collect()}
     assert paths["web-clicks-0-0"] == "/home" and len(paths) == 9
+
+
+def test_latest_windows_on_decoded_clicks(spark, log):
+    clicks = valid_clicks(log)
+    want = {(r["_id"], r["total"]) for r in K.latest_view(K.window_counts(clicks)).collect()}
+    assert {(r["_id"], r["total"]) for r in K.latest_windows(clicks).collect()} == want
+    assert {r["_id"]: r["total"] for r in K.newest_window(clicks).collect()} == {"home": 1}
+    hourly = {r["_id"]: r["total"] for r in K.latest_windows(clicks, K.ONE_HOUR_US).collect()}
+    assert hourly == {"home": 1, "about": 1, "products.1": 1, "products.2": 2}
