@@ -122,6 +122,7 @@ def current_view(windows: DataFrame) -> DataFrame:
     """_id, total for the newest window holding any click; other keys give no row.
 
     The newest window is a one-row global aggregate, so broadcasting it is bounded.
+    ``windows`` is read twice; pass a materialized table when it is expensive.
     """
     newest = windows.agg(F.max("window_start").alias("window_start"))
     return windows.join(F.broadcast(newest), "window_start", "left_semi").select("_id", "total")

@@ -23,6 +23,7 @@ RECENT_DAYS = 7
 
 def forecast_next_day(daily: DataFrame, window: int = DEFAULT_WINDOW) -> DataFrame:
     """path, forecast_date, forecast, trend, recent_mean, active_days from (date, path, clicks)."""
+    # ``daily`` is read twice (here and below); callers pass a materialized table.
     end = daily.agg(F.max("date").alias("_end")).withColumn("_k", F.lit(1))
     n = float(window)
     sx = n * (n - 1) / 2.0

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from clickyard.operators import counts
 from clickyard.operators.messages import IDENTITY, publish_messages, rejected_messages, valid_clicks, with_date
-from clickyard.plans.common import clicks, output_dir, tables
+from clickyard.plans.common import clicks, materialize, output_dir, tables
 from clickyard.plans.oracle import CLICKS_CTE, DECODED_CTE, with_ctes
 
 
@@ -157,7 +157,7 @@ SELECT _id, arg_max(total, window_start) AS total FROM (
 
 def current_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per dotted key, its clicks in the newest 500 ms window of the whole log."""
-    return counts.current_view(counts.window_counts(clicks(spark, data_dir)))
+    return counts.current_view(materialize(counts.window_counts(clicks(spark, data_dir))))
 
 
 CURRENT_VIEW_SQL = with_ctes(CLICKS_CTE, f"""
