@@ -42,12 +42,17 @@ class ArchiveSink:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if self.offsets.is_committed(batch_id):
             return
-        A.write_partitioned(A.archive_records(batch), self._dir("archive", batch_id))
-        written = A.read_partitioned(self.spark, self._dir("archive", batch_id), A.ARCHIVE_SCHEMA)
-        A.write_partitioned(A.time_index(written), self._dir("time_index", batch_id))
-        A.write_partitioned(A.hot_index(written), self._dir("hot_index", batch_id))
-        prev = self.offsets.read(below=batch_id, initial=self.initial)
-        self.offsets.write(commit_offsets(prev, batch.select(*IDENTITY)), batch_id)
+        # Used for the records and again for the positions: keep it for this batch.
+        batch = batch.persist()
+        try:
+            A.write_partitioned(A.archive_records(batch), self._dir("archive", batch_id))
+            written = A.read_partitioned(self.spark, self._dir("archive", batch_id), A.ARCHIVE_SCHEMA)
+            A.write_partitioned(A.time_index(written), self._dir("time_index", batch_id))
+            A.write_partitioned(A.hot_index(written), self._dir("hot_index", batch_id))
+            prev = self.offsets.read(below=batch_id, initial=self.initial)
+            self.offsets.write(commit_offsets(prev, batch.select(*IDENTITY)), batch_id)
+        finally:
+            batch.unpersist()
 
     def _table(self, name: str, schema) -> DataFrame:
         path = f"{self.root}/{name}"
