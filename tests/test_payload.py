@@ -70,3 +70,17 @@ def test_split_partition_key(spark, key, topic, partition):
     t, p = split_partition_key(F.lit(key))
     r = spark.range(1).select(t.alias("t"), p.alias("p")).first()
     assert (r["t"], r["p"]) == (topic, partition)
+
+
+def test_column_helpers_agree_with_decode(spark):
+    from clickyard.functions.payload import object_path, parse_document, resolved_hot
+
+    rows = [(i, c[0]) for i, c in enumerate(CASES)]
+    df = spark.createDataFrame(rows, "i int, value string")
+    doc = parse_document(F.col("value"))
+    got = {r["i"]: r for r in df.select("i", object_path(F.col("value"), doc).alias("path"),
+                                        resolved_hot(F.col("value"), doc).alias("isHot")).collect()}
+    for i, (payload, reason, path, hot, is_hot) in enumerate(CASES):
+        readable = reason in (None, "bad_hot")
+        assert got[i]["path"] == (path if readable else None), payload
+        assert got[i]["isHot"] == is_hot, payload
