@@ -28,7 +28,7 @@ def tokenizer_file() -> str:
 
 
 def _span_columns(spans: str, base: tuple[str, ...]) -> list[Column]:
-    counts = [F.size(F.filter(spans, lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in base]
+    counts = [F.expr(f"size(filter({spans}, s -> s.kind = '{kind}'))").cast("long").alias(f"n_{kind}") for kind in base]
     listed = ", ".join(f"'{kind}'" for kind in base)
     return [*counts, F.sha2(F.expr(joined(spans, f"s.kind IN ({listed})")), 256).alias("base_sha256"),
             F.expr(joined(spans)).alias("spans")]
