@@ -7,8 +7,8 @@ similarity.  Runs of bins (bands) give the bucket keys.
 
 Within a bucket, documents are first paired with its least document only, a
 star instead of all pairs.  Exact similarities confirm these pairs.  Members
-that are still in different components and share a second bucket are then
-compared across components, so links that the star lacks are found too.  Documents with equal shingle sets count as one throughout.
+that are still in different components are then compared across components, so
+links that the star lacks are found too.  Documents with equal shingle sets count as one throughout.
 """
 
 from __future__ import annotations
@@ -24,7 +24,6 @@ from clickyard.llm.textcodes import WordHasher, mix
 
 BANDS, ROWS = 36, 6  # at a similarity of 0.8, one pair in 50,000 shares no bucket
 BINS = BANDS * ROWS
-SHARED = 2  # buckets that a pair across components has in common; 1 in 4,000 pairs at 0.8 has fewer, 1 in a million at 0.85
 MOST_SENT = 2_000_000  # ids that are broadcast at most
 EMPTY = np.uint64(2**64 - 1)
 
@@ -125,10 +124,9 @@ def near_duplicates(docs: DataFrame, id_: str = "doc_id", text: str = "text", si
     labelled = (members.join(roots.withColumnRenamed("node", "id"), "id", "left")
                 .select("key", "id", "n", F.coalesce("root", "id").alias("root")))
     mixed = labelled.groupBy("key").agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a < b").select("key")
-    mixed = work.keep(labelled.join(mixed, "key", "left_semi").join(with_set.select("id", "keys"), "id"))
-    other = mixed.select("key", F.col("id").alias("low"), F.col("n").alias("m"), F.col("root").alias("other"), F.col("keys").alias("keys2"))
+    mixed = work.keep(labelled.join(mixed, "key", "left_semi"))
+    other = mixed.select("key", F.col("id").alias("low"), F.col("n").alias("m"), F.col("root").alias("other"))
     rest = (mixed.join(other, "key").where(f"id > low AND root <> other AND {close}")
-            .where(F.size(F.array_intersect("keys", "keys2")) >= SHARED)
             .select(F.col("id").alias("high"), "low").distinct().join(star, ["high", "low"], "left_anti"))
     more = _confirmed(work.keep(rest), docs, id_, text, size, percent)
     roots = components(links.union(more), work).withColumnRenamed("node", "rep")
