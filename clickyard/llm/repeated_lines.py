@@ -60,7 +60,8 @@ def similar_lines(docs: DataFrame, work: Workspace, id_: str = "doc_id", text: s
     magnitudes = _magnitudes(lines)
     listed = lines.select("doc", "at", "id", F.inline(F.array(F.struct(_by_rarity(magnitudes).alias("tokens")))))
     first = F.expr(f"slice(tokens, 1, size(tokens) - cast(ceil({percent} * size(tokens) / 100) AS int) + 1)")
-    postings = listed.select("doc", "at", "id", F.size("tokens").alias("n"), F.posexplode(first).alias("pos", "token"))
+    listed = work.keep(listed.select("doc", "at", "id", F.size("tokens").alias("n"), first.alias("tokens")))
+    postings = listed.select("doc", "at", "id", "n", F.posexplode("tokens").alias("pos", "token"))
     shared = work.keep(postings.groupBy("token").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("token"))
     places = work.keep(postings.join(small_enough(shared, MOST_SENT), "token")
                        .groupBy("token", "id", "n", "pos").agg(F.min(F.struct("doc", "at")).alias("first")))
@@ -106,8 +107,11 @@ def remove_repeated_lines(docs: DataFrame, id_: str = "doc_id", text: str = "tex
     firsts = work.keep(lines.groupBy("id", "id2").agg(F.min(F.struct("doc", "at")).alias("first"), F.count("*").alias("n"))
                        .join(similar, "id", "left").where("n > 1 OR like IS NOT NULL")
                        .select("id", "id2", "first", F.col("like").isNotNull().alias("near")))
-    gone = (lines.join(firsts, ["id", "id2"]).where(F.col("near") | (F.struct("doc", "at") != F.col("first")))
-            .groupBy("doc").agg(F.collect_set("at").alias("__gone")).withColumnRenamed("doc", id_))
+    gone = work.keep(lines.join(firsts, ["id", "id2"]).where(F.col("near") | (F.struct("doc", "at") != F.col("first")))
+                     .select("doc", "at"))
+    few = gone.limit(MOST_SENT + 1).count() <= MOST_SENT
+    gone = gone.groupBy("doc").agg(F.collect_set("at").alias("__gone")).withColumnRenamed("doc", id_)
+    gone = F.broadcast(gone) if few else gone  # else the texts are shuffled
     kept = [c for c in docs.columns if c not in ("removed_lines", "__gone")]
     left = F.expr(f"""array_join(transform(array_except(sequence(0, size(split({text}, '\\n')) - 1), __gone),
         i -> __lines[i]), '\\n')""".replace(f"split({text}, '\\n')", "__lines"))
