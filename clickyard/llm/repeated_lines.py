@@ -4,7 +4,7 @@ An exact set-similarity join with built-in functions only.  A line's tokens are
 its five-word sequences, the rarest first.  Two lines that are similar enough
 must share a token among the first few of both (prefix filter), have about the
 same number of tokens (length filter) and leave room for enough common ones
-after it (positional filter).  What passes is compared in full.
+after the shared ones (positional filter).  What passes is compared in full.
 
 A line goes if any earlier line is like it, so one partner is enough: lines are
 first paired with the earliest line that shares a token, and only those without
@@ -68,7 +68,7 @@ def similar_lines(docs: DataFrame, work: Workspace, id_: str = "doc_id", text: s
 
     chosen = work.keep(places.groupBy("id").agg(F.min("first").alias("first")).select("id", "first.*"))
     own = lines.join(small_enough(chosen, MOST_SENT), ["id", "doc", "at"]).select("id", _tokens().alias("tokens"))
-    own = work.keep(own.dropDuplicates(["id"]))
+    own = work.keep(own)
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         both = (pairs.join(own.withColumnRenamed("tokens", "a"), "id")
@@ -76,16 +76,18 @@ def similar_lines(docs: DataFrame, work: Workspace, id_: str = "doc_id", text: s
         common = F.size(F.array_intersect("a", "b"))
         return both.where(100 * common >= percent * (F.size("a") + F.size("b") - common)).select("id", "like")
 
-    # n and m tokens need percent / (100 + percent) * (n + m) common ones; from a shared place on, so many are left.
-    fits = (f"100 * least(n, m) >= {percent} * greatest(n, m) AND "
-            f"{100 + percent} * (1 + least(n - pos, m - pos2) - 1) >= {percent} * (n + m)")
-    earliest = places.groupBy("token").agg(F.min(F.struct("first", "id", "n", "pos")).alias("e"))
-    earliest = work.keep(earliest.select("token", F.col("e.id").alias("like"), F.col("e.n").alias("m"), F.col("e.pos").alias("pos2")))
-    near = work.keep(confirmed(places.join(earliest, "token").where(f"id <> like AND {fits}").select("id", "like").distinct()))
-    left = places.join(near, "id", "left_anti")
+    def candidates(later: DataFrame, earlier: DataFrame) -> DataFrame:
+        """Pairs with enough common tokens among their first ones, given how many can follow the last of these."""
+        pairs = (later.join(earlier, "token").where(f"first2 < first AND id <> like AND 100 * least(n, m) >= {percent} * greatest(n, m)")
+                 .groupBy("id", "like", "n", "m").agg(F.count("*").alias("common"), F.max("pos").alias("pos"), F.max("pos2").alias("pos2")))
+        return pairs.where(f"{100 + percent} * (common + least(n - pos, m - pos2) - 1) >= {percent} * (n + m)").select("id", "like")
+
     others = places.select("token", F.col("id").alias("like"), F.col("n").alias("m"), F.col("pos").alias("pos2"), F.col("first").alias("first2"))
-    rest = left.join(others, "token").where(f"first2 < first AND id <> like AND {fits}").select("id", "like").distinct()
-    return work.keep(near.union(confirmed(rest)).groupBy("id").agg(F.min("like").alias("like")))
+    earliest = others.groupBy("token").agg(F.min(F.struct("first2", "like", "m", "pos2")).alias("e")).select("token", "e.*")
+    near = work.keep(confirmed(work.keep(candidates(places, work.keep(earliest)))))
+    rest = work.keep(candidates(places.join(near, "id", "left_anti"), others))
+    near = near.union(confirmed(rest))
+    return work.keep(near.groupBy("id").agg(F.min("like").alias("like")))
 
 
 def remove_repeated_lines(docs: DataFrame, id_: str = "doc_id", text: str = "text", percent: int = 80,
