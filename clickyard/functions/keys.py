@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # ``<topic>-<partition>``: everything up to the last hyphen is the topic (which
 # may itself hold hyphens), the rest must be decimal digits.
-_PARTITION_KEY = r"(?s)^(.+)-([0-9]+)$"
+_PARTITION_KEY = r"(?s)^(.+)-([0-9]+)\z"
 
 
 def dotted_key(path: Column) -> Column:

@@ -4,13 +4,14 @@ A payload is a *valid click* when it is exactly one JSON text, that text is an
 object, no object in it repeats a field name, ``path`` is a JSON string and
 ``hot`` a JSON boolean.  Other fields are ignored.  Spark's ``try_parse_json``
 already rejects duplicate keys, truncated text and a leading byte-order mark,
-but it stops after the first JSON value; wrapping the payload in ``[...]``
-makes trailing text a syntax error as well.
+but it stops after the first JSON value.  So the payload is parsed as
+``[payload, hash of the payload]``: whatever it holds, it can't close the array
+and add its own hash, and the hash comes second only after one JSON text.
 
 Decoding runs in three projections so that every costly step happens once per
 row and the generated code stays small:
 
-1. ``_w``: the payload parsed as the one-element array ``[payload]``;
+1. ``_w``: the payload and its hash parsed as one array;
    ``_obj``: whether the text starts like an object.
 2. ``_one``: the payload is one JSON text with unique keys; ``_pt``, ``_ht``,
    ``_it``: the variant type names of its ``path``, ``hot`` and ``isHot``.
@@ -27,8 +28,8 @@ from pyspark.sql import functions as F
 # Reasons a payload is not a valid click, in the order they are tested.
 REJECT_REASONS = ("null_value", "unparsable", "not_object", "duplicate_key", "bad_path", "bad_hot")
 
-# A well-formed JSON string literal: no raw control characters, escapes allowed.
-_JSON_STRING = r'"(?:[^"\\\x00-\x1f]|\\.)*"'
+# Strict JSON for the test that only payloads with repeated keys, or none, come to.
+_STRICT = "map('allowSingleQuotes', 'false', 'allowUnquotedControlChars', 'false')"
 
 
 def _object_sql(value: str) -> str:
@@ -36,11 +37,20 @@ def _object_sql(value: str) -> str:
     return f"coalesce({value} RLIKE '^[ \\\\t\\\\r\\\\n]*\\\\{{', false)"
 
 
+def with_hash(value: Column) -> Column:
+    """The text ``[payload,hash]``."""
+    return F.concat(F.lit("["), value, F.lit(","), F.xxhash64(value).cast("string"), F.lit("]"))
+
+
+def is_one_document(wrapped: Column, value: Column) -> Column:
+    """Whether the parsed ``[payload,hash]`` shows one JSON text with unique keys; never NULL."""
+    return F.coalesce(F.try_variant_get(wrapped, "$[1]", "bigint") == F.xxhash64(value), F.lit(False))
+
+
 def parse_document(value: Column) -> Column:
     """VARIANT of the payload if it is one JSON text with unique keys, else NULL."""
-    wrapped = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
-    first = F.try_variant_get(wrapped, "$[0]", "variant")
-    return F.when(F.try_variant_get(wrapped, "$[1]", "variant").isNull(), first)
+    wrapped = F.try_parse_json(with_hash(value))
+    return F.when(is_one_document(wrapped, value), F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
 def is_object_text(value: Column) -> Column:
@@ -88,8 +98,7 @@ def json_type_name(v: Column) -> Column:
 # The decoded fields, over the columns of steps 1 and 2.
 _REASON_SQL = """CASE
   WHEN {v} IS NULL THEN 'null_value'
-  WHEN NOT _one AND (coalesce(json_array_length(concat('[', {v}, ']')) <> 1, true) OR coalesce(_bad, false))
-    THEN 'unparsable'
+  WHEN NOT _one AND coalesce(size(from_json(_text, 'array<string>', {strict})) <> 2, true) THEN 'unparsable'
   WHEN NOT _obj THEN 'not_object'
   WHEN NOT _one THEN 'duplicate_key'
   WHEN coalesce(_pt <> 'STRING', true) THEN 'bad_path'
@@ -116,21 +125,14 @@ def decode_clicks(df: DataFrame, value_col: str = "value") -> DataFrame:
     """
     v = f"`{value_col}`"
     keep = [F.col(f"`{c}`") for c in df.columns]
-    step1 = df.select(*keep, F.expr(f"try_parse_json(concat('[', {v}, ']'))").alias("_w"),
+    step1 = df.select(*keep, with_hash(F.col(v)).alias("_text"), F.try_parse_json(with_hash(F.col(v))).alias("_w"),
                       F.expr(_object_sql(v)).alias("_obj"))
     step2 = step1.select(
-        *keep, "_w", "_obj",
-        F.expr("try_variant_get(_w, '$[0]', 'variant') IS NOT NULL "
-               "AND try_variant_get(_w, '$[1]', 'variant') IS NULL").alias("_one"),
+        *keep, "_text", "_w", "_obj", is_one_document(F.col("_w"), F.col(v)).alias("_one"),
         F.expr(_field_type_sql("path")).alias("_pt"),
         F.expr(_field_type_sql("hot")).alias("_ht"),
-        F.expr(_field_type_sql("isHot")).alias("_it"),
-        # Only for payloads the variant parser refused: after removing every
-        # well-formed string literal, a quote left over marks a malformed string
-        # (e.g. a raw control character), which the lenient length check allows.
-        F.when(~F.col("_one"), F.regexp_replace(F.col(v), F.lit(_JSON_STRING), F.lit("")).contains('"'))
-        .alias("_bad"))
-    fields = (f"inline(array(named_struct('reason', {_REASON_SQL.format(v=v)}, 'path', {_PATH_SQL}, "
+        F.expr(_field_type_sql("isHot")).alias("_it"))
+    fields = (f"inline(array(named_struct('reason', {_REASON_SQL.format(v=v, strict=_STRICT)}, 'path', {_PATH_SQL}, "
               f"'hot', {_HOT_SQL}, 'isHot', {_IS_HOT_SQL})))")
     return step2.select(*keep, F.expr(fields)).withColumn("valid", F.col("reason").isNull())
 

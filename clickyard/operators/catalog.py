@@ -89,10 +89,12 @@ def path_variants(clicks: DataFrame, catalog: DataFrame) -> DataFrame:
 def hot_flag_mismatch(clicks: DataFrame, catalog: DataFrame) -> DataFrame:
     """path, catalog_hot, clicks, disagreeing per catalog link with clicks on exactly that path."""
     links = bounded_broadcast(catalog.select("path", F.col("hot").alias("catalog_hot")))
-    return (clicks.select("path", "hot").join(links, "path", "inner")
+    # Counted first, so that a hot link meets the join as two rows.
+    counts = clicks.groupBy("path", "hot").agg(F.count(F.lit(1)).alias("_n"))
+    return (counts.join(links, "path", "inner")
             .groupBy("path", "catalog_hot").agg(
-                F.count(F.lit(1)).alias("clicks"),
-                F.count_if(F.col("hot") != F.col("catalog_hot")).alias("disagreeing")))
+                F.sum("_n").alias("clicks"),
+                F.sum(F.when(F.col("hot") != F.col("catalog_hot"), F.col("_n")).otherwise(0)).alias("disagreeing")))
 
 
 def dormant_links(clicks: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -3,7 +3,8 @@
 For each path, the daily click counts of the last ``window`` days of the log
 (days without clicks count as 0) are fitted with a least-squares line; the
 forecast for the day after the log ends is that line's value there, floored
-at 0, blended half-and-half with the mean of the last 7 days.
+at 0, blended half-and-half with the mean of the last 7 days.  A link without
+clicks in the window has a row too, with a forecast of 0.
 
 The fit needs only sums over the days a path *was* clicked: with x the day
 index in the window and y the count, ``sum(x)`` and ``sum(x*x)`` over all
@@ -33,12 +34,11 @@ def forecast_next_day(daily: DataFrame, window: int = DEFAULT_WINDOW) -> DataFra
     recent = F.datediff(F.col("_end"), F.col("date")) < RECENT_DAYS
     # ``end`` is a one-row global aggregate, so broadcasting it is bounded.
     sums = (daily.withColumn("_k", F.lit(1)).join(F.broadcast(end), "_k")
-            .filter(in_window)
             .groupBy("path").agg(
-                F.sum("clicks").cast("double").alias("_sy"),
-                F.sum(x * F.col("clicks")).alias("_sxy"),
+                F.sum(F.when(in_window, F.col("clicks")).otherwise(0)).cast("double").alias("_sy"),
+                F.sum(F.when(in_window, x * F.col("clicks")).otherwise(0.0)).alias("_sxy"),
                 F.sum(F.when(recent, F.col("clicks")).otherwise(0)).cast("double").alias("_recent"),
-                F.count(F.lit(1)).alias("active_days"),
+                F.count_if(in_window).alias("active_days"),
                 F.first("_end").alias("_end")))
     slope = (F.lit(n) * F.col("_sxy") - F.lit(sx) * F.col("_sy")) / F.lit(n * sxx - sx * sx)
     intercept = (F.col("_sy") - slope * F.lit(sx)) / F.lit(n)

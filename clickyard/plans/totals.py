@@ -22,10 +22,13 @@ MERGE_DAY = dt.date(2026, 3, 1)
 def totals_merge(spark: SparkSession, data_dir: str, day: dt.date = MERGE_DAY) -> DataFrame:
     """New totals for the paths clicked on ``day``: stored total (0 if none) plus that day's messages.
 
-    The day filter is on the UTC date of ts and runs before de-duplication.
+    The day is a range of ts, so the scan skips row groups of other days; the
+    filter runs before de-duplication.
     """
     t = tables(spark, data_dir)
-    batch = path_messages(t.messages().filter(utc_date(F.col("ts")) == F.lit(day)))
+    start = dt.datetime.combine(day, dt.time(), dt.timezone.utc)
+    on_day = (F.col("ts") >= F.lit(start)) & (F.col("ts") < F.lit(start + dt.timedelta(days=1)))
+    batch = path_messages(t.messages().filter(on_day))
     return totals.merge_batch(totals.batch_delta(batch), t.totals())
 
 

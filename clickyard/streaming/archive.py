@@ -24,7 +24,7 @@ from clickyard.operators.messages import IDENTITY
 from clickyard.operators.offsets import commit_offsets, valid_positions
 from clickyard.sources.snapshots import SnapshotTable
 from clickyard.sources.tables import OFFSETS_SCHEMA
-from clickyard.streaming.common import Trigger, drop_redelivered, start_foreach_batch
+from clickyard.streaming.common import Trigger, consume, drop_redelivered, start_foreach_batch
 
 
 class ArchiveSink:
@@ -41,6 +41,7 @@ class ArchiveSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if self.offsets.is_committed(batch_id):
+            consume(batch)
             return
         # Used for the records and again for the positions: keep it for this batch.
         batch = batch.persist()

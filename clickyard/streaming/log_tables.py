@@ -35,14 +35,17 @@ def start_event_time_windows(log_stream: DataFrame, root: str, width: str = "1 h
     row is late once the watermark of the previous micro-batch has passed its
     window, so a window still open in the current batch can take it); a
     window is appended to ``root/windows`` once the watermark passes its end,
-    and its state is then released.  Redelivered copies are dropped within the
-    same watermark, so all state stays bounded by ``delay``.
+    and its state is then released.  Redelivered copies are dropped as long as
+    their window is open, so all state stays bounded by ``width`` and ``delay``.
+    Windows still open when the stream ends are not written; a later run goes on
+    with them.
     """
     decoded = decode_clicks(log_stream.select(*IDENTITY, "ts", "value"))
     clicks = (decoded.filter("valid").select(*IDENTITY, "ts", dotted_key(F.col("path")).alias("_id"))
               .withWatermark("ts", delay)
-              .dropDuplicatesWithinWatermark(IDENTITY))
-    counts = (clicks.groupBy(F.window("ts", width).alias("w"), "_id")
+              # With the window among the keys, copies are dropped as long as their window is open.
+              .withColumn("w", F.window("ts", width)).dropDuplicates([*IDENTITY, "w"]))
+    counts = (clicks.groupBy("w", "_id")
               .agg(F.count(F.lit(1)).alias("total"))
               .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                       "_id", "total"))

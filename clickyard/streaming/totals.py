@@ -19,7 +19,7 @@ from clickyard.functions.payload import decode_clicks
 from clickyard.operators.messages import IDENTITY
 from clickyard.operators.totals import batch_delta
 from clickyard.sources.changes import ChangeLog
-from clickyard.streaming.common import Trigger, drop_redelivered, start_foreach_batch
+from clickyard.streaming.common import Trigger, consume, drop_redelivered, start_foreach_batch
 from clickyard.streaming.views import write_quarantine
 
 
@@ -48,6 +48,7 @@ class TotalsSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if self.counts.changes.is_committed(batch_id):
+            consume(batch)
             return
         decoded = decode_clicks(batch.select(*IDENTITY, "ts", "value")).persist()
         try:

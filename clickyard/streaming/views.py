@@ -23,7 +23,7 @@ from clickyard.functions.payload import decode_clicks
 from clickyard.operators.counts import HALF_SECOND_US, latest_view, window_counts
 from clickyard.operators.messages import IDENTITY
 from clickyard.sources.changes import ChangeLog
-from clickyard.streaming.common import Trigger, drop_redelivered, start_foreach_batch
+from clickyard.streaming.common import Trigger, consume, drop_redelivered, start_foreach_batch
 
 VIEW_SCHEMA = T.StructType([
     T.StructField("_id", T.StringType()),
@@ -75,6 +75,7 @@ class ViewSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if self.view.changes.is_committed(batch_id):
+            consume(batch)
             return
         decoded = decode_clicks(batch.select(*IDENTITY, "ts", "value")).persist()
         try:

@@ -105,6 +105,7 @@ def test_forecast_brute_force(spark):
     series = defaultdict(lambda: np.zeros(28))
     for date, path, n in daily:
         age = (end - date).days
+        series[path]  # links that were idle for the whole window are forecast too
         if age < 28:
             series[path][27 - age] += n
     got = {r["path"]: r for r in MO.link_traffic_forecast(spark, d).collect()}

@@ -84,3 +84,29 @@ def test_column_helpers_agree_with_decode(spark):
         readable = reason in (None, "bad_hot")
         assert got[i]["path"] == (path if readable else None), payload
         assert got[i]["isHot"] == is_hot, payload
+
+
+def test_payloads_that_close_the_array_or_quote_oddly(spark):
+    # Made-up damaged payloads.
+    long = "x" * 300_000
+    cases = {
+        '{"path":"/a","hot":true}]': "unparsable",
+        '{"path":"/a","hot":true}],[1': "unparsable",
+        "{'path':'/a','hot':true}": "unparsable",
+        '{"path":"/a","hot":true} ': None,
+        f'{{"path":"/a","path":"{long}","hot":true}}': "duplicate_key",
+        f'{{"path":"{long}","hot":tru': "unparsable",
+    }
+    from clickyard.functions.payload import decode_clicks
+
+    rows = decode_clicks(spark.createDataFrame([(v,) for v in cases], "value string")).collect()
+    assert {r["value"]: r["reason"] for r in rows} == cases
+
+
+def test_partition_key_with_a_final_line_break_is_malformed(spark):
+    from pyspark.sql import functions as F
+
+    from clickyard.functions.keys import split_partition_key
+
+    row = spark.createDataFrame([("web-clicks-3\n",)], "k string").select(*split_partition_key(F.col("k"))).first()
+    assert tuple(row) == (None, None)
