@@ -6,9 +6,11 @@ bins, their own, names first, which keeps the chance of equal values at the
 similarity.  Runs of bins (bands) give the bucket keys.
 
 Within a bucket, documents are first paired with its least document only, a
-star instead of all pairs.  Exact similarities confirm these pairs.  Members
-that are still in different components are then compared across components, so
-links that the star lacks are found too.  Documents with equal shingle sets count as one throughout.
+star instead of all pairs.  Exact similarities confirm these pairs.  Where a
+bucket still holds several components, its members are measured by one of their
+roots.  What each has in common with that document, and what it has beyond it,
+rules out nearly all other pairs; the rest are compared, so links that the star
+lacks are found too.  Documents with equal shingle sets count as one throughout.
 """
 
 from __future__ import annotations
@@ -65,8 +67,8 @@ class Sketcher:
                 [mix(s ^ np.uint64(5)).sum().astype(np.int64) for s in sets], keys]
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, id_: str, text: str, size: int, percent: int) -> DataFrame:
-    """The pairs (high, low) whose full shingle sets are similar enough."""
+def _with_sets(pairs: DataFrame, docs: DataFrame, id_: str, text: str, size: int) -> DataFrame:
+    """The pairs (high, low) with the full shingle sets of low, ``a``, and of high, ``b``."""
     ends = pairs.select(F.explode(F.array("high", "low")).alias("id")).distinct()
     chosen = docs.select(F.col(id_).alias("id"), F.col(text).alias("text")).join(small_enough(ends, MOST_SENT), "id", "left_semi")
 
@@ -77,17 +79,62 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, id_: str, text: str, size: int
     sets = map_texts(chosen, "text", ["id"], "codes binary", make)
     both = (pairs.join(sets.select(F.col("id").alias("low"), F.col("codes").alias("a")), "low")
             .join(sets.select(F.col("id").alias("high"), F.col("codes").alias("b")), "high"))
+    return both.select("high", "low", "a", "b")
+
+
+def _compared(both: DataFrame, percent: int) -> DataFrame:
+    """Each pair with the size of high's set, ``n``, what the sets have in common, and whether they are similar.
 
+    ``tokens`` are the shingles that only high has, in one order for all, without
+    the last ones: a similar set shares more of them than these, or has none to share.
+    """
     def compare(batches):
         for batch in batches:
-            similar = []
+            rows = []
             for a, b in zip(batch.column("a"), batch.column("b"), strict=True):
                 a, b = (np.frombuffer(x.as_buffer(), np.uint64) for x in (a, b))
-                shared = len(np.intersect1d(a, b, assume_unique=True))
-                similar.append(100 * shared >= percent * (len(a) + len(b) - shared))
-            yield batch.select(["high", "low"]).filter(pa.array(similar, pa.bool_()))
+                own = np.setdiff1d(b, a, assume_unique=True)
+                n, common = len(b), len(b) - len(own)
+                least = -(-percent * n // 100)  # size of the smallest set that can be similar to b
+                needed = max(1, -(-percent * (n + least) // (100 + percent)) - common)
+                rows.append((n, common, 100 * common >= percent * (len(a) + n - common),
+                             own[:max(0, len(own) - needed + 1)].view(np.int64)))
+            columns = [pa.array([r[i] for r in rows], t) for i, t in enumerate(types)]
+            yield pa.RecordBatch.from_arrays([batch.column("high"), batch.column("low"), *columns], names=names)
+
+    names = ["high", "low", "n", "common", "similar", "tokens"]
+    types = [pa.int64(), pa.int64(), pa.bool_(), pa.list_(pa.int64())]
+    return both.mapInArrow(compare, "high bigint, low bigint, n bigint, common bigint, similar boolean, tokens array<bigint>")
+
 
-    return both.select("high", "low", "a", "b").mapInArrow(compare, "high bigint, low bigint")
+def _confirmed(pairs: DataFrame, docs: DataFrame, id_: str, text: str, size: int, percent: int) -> DataFrame:
+    """The pairs (high, low) whose full shingle sets are similar enough."""
+    return _compared(_with_sets(pairs, docs, id_, text, size), percent).where("similar").select("high", "low")
+
+
+def _across(group: DataFrame, percent: int) -> DataFrame:
+    """Pairs of different components that can still be similar, from what each has in common with one document.
+
+    ``group`` is the result of ``_compared`` with each high's ``root``; low is the
+    document that the members of a group are measured by.  Two similar sets
+    either share a shingle that low lacks, or both have enough in common with
+    low to need none.  No other pair is made.
+    """
+    close = f"100 * least(n, m) >= {percent} * greatest(n, m) AND root <> other"
+    ends = [F.greatest("high", "mate").alias("high"), F.least("high", "mate").alias("low")]
+    token = group.select("low", "high", "n", "root", F.explode("tokens").alias("token"))
+    partner = token.select("low", "token", F.col("high").alias("mate"), F.col("n").alias("m"), F.col("root").alias("other"))
+    sharing = token.join(partner, ["low", "token"]).where(f"high > mate AND {close}").select(*ends)
+
+    # Set sizes fall into steps of 5 %, so that members only meet those of a fitting size.
+    inside = group.where("NOT similar").withColumn(
+        "most", F.expr(f"least({100 + percent} * common div {percent} - n, 100 * n div {percent})"))
+    inside = (inside.where(f"100 * most >= {percent} * n")
+              .withColumn("step", F.explode(F.expr(f"sequence(int(20 * ln(ceil({percent} * n / 100))), int(20 * ln(most)))"))))
+    partner = group.select("low", F.expr("int(20 * ln(n))").alias("step"), F.col("high").alias("mate"), F.col("n").alias("m"),
+                           F.col("common").alias("common2"), F.col("root").alias("other"))
+    fitting = f"{percent} * (n + m) <= {100 + percent} * least(common, common2)"
+    return sharing.union(inside.join(partner, ["low", "step"]).where(f"{fitting} AND {close}").select(*ends)).distinct()
 
 
 def near_duplicates(docs: DataFrame, id_: str = "doc_id", text: str = "text", size: int = 5,
@@ -118,18 +165,21 @@ def near_duplicates(docs: DataFrame, id_: str = "doc_id", text: str = "text", si
     sizes = with_set.select(F.col("id").alias("low"), F.col("n").alias("m"))
     star = (members.where("id > low").select(F.col("id").alias("high"), "low", "n").distinct()
             .join(sizes, "low").where(close).select("high", "low").distinct())
-    links = work.keep(_confirmed(work.keep(star), docs, id_, text, size, percent))
+    star = work.keep(star)
+    links = work.keep(_confirmed(star, docs, id_, text, size, percent))
     roots = components(links, work)
 
     labelled = (members.join(roots.withColumnRenamed("node", "id"), "id", "left")
-                .select("key", "id", "n", F.coalesce("root", "id").alias("root")))
-    mixed = labelled.groupBy("key").agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a < b").select("key")
-    mixed = work.keep(labelled.join(mixed, "key", "left_semi"))
-    other = mixed.select("key", F.col("id").alias("low"), F.col("n").alias("m"), F.col("root").alias("other"))
-    rest = (mixed.join(other, "key").where(f"id > low AND root <> other AND {close}")
-            .select(F.col("id").alias("high"), "low").distinct().join(star, ["high", "low"], "left_anti"))
-    more = _confirmed(work.keep(rest), docs, id_, text, size, percent)
-    roots = components(links.union(more), work).withColumnRenamed("node", "rep")
+                .select("key", "id", F.coalesce("root", "id").alias("root")))
+    mixed = (labelled.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("last"), F.count("*").alias("size"))
+             .where("low < last AND size > 2").select("key", "low"))
+    measured = work.keep(labelled.join(mixed, "key").where("id > low").select(F.col("id").alias("high"), "low").distinct())
+    group = work.keep(_compared(_with_sets(measured, docs, id_, text, size), percent)
+                      .join(roots.withColumnRenamed("node", "high"), "high", "left")
+                      .withColumn("root", F.coalesce("root", "high")))
+    rest = work.keep(_across(group, percent).join(star, ["high", "low"], "left_anti"))
+    links = links.union(group.where("similar").select("high", "low")).union(_confirmed(rest, docs, id_, text, size, percent))
+    roots = components(links, work).withColumnRenamed("node", "rep")
     classes = classes.join(roots, "rep", "left").select("s1", "s2", "n", F.coalesce("root", "rep").alias("root"))
     return (sketches.select("id", "n", "s1", "s2").join(classes, ["s1", "s2", "n"], "left")
             .select(F.col("id").alias(id_), F.col("n").alias("n_shingles"),
