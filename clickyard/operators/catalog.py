@@ -1,7 +1,7 @@
 """Clicks against the site's link catalog.
 
-The catalog is a lookup table (one row per link); it is broadcast only after
-its size is checked.  Paths are compared exactly as decoded: case, white space,
+The catalog is a lookup table (one row per link); Spark broadcasts it while its
+size in bytes allows.  Paths are compared exactly as decoded: case, white space,
 trailing slashes and Unicode form all matter, except in :func:`path_variants`,
 which maps spelling variants to a link through a normal form.
 """
@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickyard.operators.counts import link_counts
-from clickyard.operators.joins import bounded_broadcast
 
 
 def _make_normal_form():
@@ -66,7 +65,7 @@ def normal_form_udf(col):
 def unknown_paths(clicks: DataFrame, catalog: DataFrame) -> DataFrame:
     """path, clicks, first_ts for clicked paths that are not catalog links."""
     per_path = clicks.groupBy("path").agg(F.count(F.lit(1)).alias("clicks"), F.min("ts").alias("first_ts"))
-    links = bounded_broadcast(catalog.select("path"))
+    links = catalog.select("path")
     return per_path.join(links, "path", "left_anti")
 
 
@@ -76,19 +75,19 @@ def path_variants(clicks: DataFrame, catalog: DataFrame) -> DataFrame:
     Clicks are counted per path first; the Python normal form then runs once per
     distinct unknown path and once per link, never per click.
     """
-    links = bounded_broadcast(catalog.select("path"))
+    links = catalog.select("path")
     unknown = link_counts(clicks).join(links, "path", "left_anti")
     targets = (catalog.select(F.col("path").alias("catalog_path"))
                .withColumn("_norm", normal_form_udf("catalog_path"))
                .groupBy("_norm").agg(F.min("catalog_path").alias("catalog_path")))
     return (unknown.withColumn("_norm", normal_form_udf("path"))
-            .join(bounded_broadcast(targets), "_norm", "inner")
+            .join(targets, "_norm", "inner")
             .select("path", "catalog_path", "clicks"))
 
 
 def hot_flag_mismatch(clicks: DataFrame, catalog: DataFrame) -> DataFrame:
     """path, catalog_hot, clicks, disagreeing per catalog link with clicks on exactly that path."""
-    links = bounded_broadcast(catalog.select("path", F.col("hot").alias("catalog_hot")))
+    links = catalog.select("path", F.col("hot").alias("catalog_hot"))
     # Counted first, so that a hot link meets the join as two rows.
     counts = clicks.groupBy("path", "hot").agg(F.count(F.lit(1)).alias("_n"))
     return (counts.join(links, "path", "inner")

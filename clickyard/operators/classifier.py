@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickyard.functions.timeparts import utc_date
-from clickyard.operators.joins import bounded_broadcast
 
 FEATURES = ["log_clicks", "hot_share", "active_days", "clicks_per_day"]
 # One link in HOLDOUT_MOD is held out for testing, chosen by a hash of its path.
@@ -62,5 +61,5 @@ def hot_link_scores(clicks: DataFrame, catalog: DataFrame) -> DataFrame:
     checkpoint folder first: fitting iterates over them many times, and the
     cut lineage keeps each pass from re-reading and re-decoding the whole log.
     """
-    features = link_features(clicks, bounded_broadcast(catalog)).checkpoint(eager=True)
+    features = link_features(clicks, catalog).checkpoint(eager=True)
     return train_and_score(features)

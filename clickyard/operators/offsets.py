@@ -9,14 +9,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clickyard.functions.keys import partition_key, split_partition_key
-from clickyard.operators.joins import bounded_broadcast
 from clickyard.operators.messages import IDENTITY
 from clickyard.operators.sequence import gaps, ordinal, prior_max
 
 PARTITION = ["topic", "partition"]
 
+# Pending messages with the round that archives them.
+PLAN_SCHEMA = T.StructType([
+    T.StructField("topic", T.StringType()),
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()),
+    T.StructField("ts", T.TimestampType()),
+    T.StructField("value", T.StringType()),
+    T.StructField("round", T.IntegerType()),
+])
+
 
 def parse_stored_offsets(stored: DataFrame) -> DataFrame:
     """_id, topic, partition, offset, valid for every stored position row."""
@@ -38,7 +48,7 @@ def valid_positions(stored: DataFrame) -> DataFrame:
 
 def _with_positions(log: DataFrame, stored: DataFrame) -> DataFrame:
     # One row per partition: bounded by the number of log partitions.
-    positions = bounded_broadcast(valid_positions(stored))
+    positions = valid_positions(stored)
     return log.join(positions, PARTITION, "left")
 
 
@@ -102,6 +112,12 @@ def catch_up_plan(log: DataFrame, stored: DataFrame, round_size: int = 50_000) -
         *IDENTITY)
 
 
+def catch_up_messages(log: DataFrame, stored: DataFrame, round_size: int = 50_000) -> DataFrame:
+    """The pending messages themselves (``PLAN_SCHEMA``), each with its round."""
+    plan = catch_up_plan(log, stored, round_size)
+    return log.select(*IDENTITY, "ts", "value").join(plan, IDENTITY).select(*PLAN_SCHEMA.names).distinct()
+
+
 def catch_up_rounds(plan: DataFrame) -> DataFrame:
     """round, topic, partition, messages, first_offset, last_offset."""
     return plan.groupBy("round", *PARTITION).agg(

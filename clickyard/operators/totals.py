@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickyard.operators.joins import bounded_broadcast
 from clickyard.functions.timeparts import utc_date
 
 
@@ -49,7 +48,7 @@ def totals_history(paths: DataFrame, stored: DataFrame) -> DataFrame:
     """
     daily = (paths.withColumn("date", utc_date(F.col("ts")))
              .groupBy("date", F.col("path").alias("_id")).agg(F.count(F.lit(1)).alias("n")))
-    base = bounded_broadcast(stored.select("_id", F.col("total").alias("_stored")))
+    base = stored.select("_id", F.col("total").alias("_stored"))
     running = Window.partitionBy("_id").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
     return (daily.join(base, "_id", "left")
             .select("date", "_id",

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickyard.operators import counts
-from clickyard.operators.messages import IDENTITY, publish_messages, rejected_messages, valid_clicks, with_date
+from clickyard.operators.messages import IDENTITY, decoded, publish_messages, with_date
 from clickyard.plans.common import clicks, materialize, output_dir, tables
 from clickyard.plans.oracle import CLICKS_CTE, DECODED_CTE, with_ctes
 
@@ -24,23 +24,22 @@ CLICK_DECODE_SQL = with_ctes(CLICKS_CTE, "SELECT topic, \"partition\", \"offset\
 
 
 def split_clicks(spark: SparkSession, data_dir: str, out: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """Write accepted clicks and quarantined rejects side by side; return (clicks, rejects).
-
-    ``out/clicks`` (partitioned by UTC date) holds the decoded clicks, so later
-    reports can read narrow decoded columns and prune days instead of parsing
-    the log again; ``out/rejects`` keeps each rejected payload with its reason.
-    They are written by two scans of the log rather than by caching it: at log
-    scale a second columnar scan is cheaper than holding the decoded log in
-    executor memory.
+    """Write accepted clicks and quarantined rejects as one table; return (clicks, rejects).
+
+    The log is read and decoded once.  ``out`` is partitioned by ``valid`` and
+    UTC ``date``: later reports read narrow decoded columns and prune days
+    instead of parsing the log again.  Only rejects keep their payload, with its
+    reason, so accepted payloads aren't shuffled.
     """
     out = out or output_dir(spark, "clicks")
-    log = tables(spark, data_dir).messages()
-    accepted = with_date(valid_clicks(log))
-    rejects = rejected_messages(log).select(*IDENTITY, "value", "reason")
-    accepted.write.mode("overwrite").partitionBy("date").parquet(f"{out}/clicks")
-    rejects.write.mode("overwrite").parquet(f"{out}/rejects")
-    return (spark.read.parquet(f"{out}/clicks").select(*IDENTITY, "ts", "path", "hot"),
-            spark.read.parquet(f"{out}/rejects"))
+    rows = with_date(decoded(tables(spark, data_dir).messages(), keep=("ts", "value")))
+    accepted = [F.when(F.col("valid"), F.col(c)).alias(c) for c in ("path", "hot")]
+    rejected = [F.when(~F.col("valid"), F.col(c)).alias(c) for c in ("value", "reason")]
+    rows = rows.select(*IDENTITY, "ts", *accepted, *rejected, "valid", "date").distinct()
+    rows.write.mode("overwrite").partitionBy("valid", "date").parquet(out)
+    stored = spark.read.schema(rows.schema).parquet(out)
+    return (stored.filter("valid").select(*IDENTITY, "ts", "path", "hot"),
+            stored.filter("NOT valid").select(*IDENTITY, "value", "reason"))
 
 
 def click_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,7 +156,8 @@ SELECT _id, arg_max(total, window_start) AS total FROM (
 
 def current_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per dotted key, its clicks in the newest 500 ms window of the whole log."""
-    return counts.current_view(materialize(counts.window_counts(clicks(spark, data_dir))))
+    # A key of the newest window has its own latest window there: one row per key is enough.
+    return counts.current_view(materialize(counts.latest_view(counts.window_counts(clicks(spark, data_dir)))))
 
 
 CURRENT_VIEW_SQL = with_ctes(CLICKS_CTE, f"""

@@ -10,6 +10,7 @@ from clickyard.operators import offsets as O
 from clickyard.operators.messages import IDENTITY
 from clickyard.plans.common import output_dir, tables
 from clickyard.plans.oracle import MESSAGES_CTE, with_ctes
+from clickyard.session import list_subdirs
 from clickyard.sources.snapshots import SnapshotTable
 from clickyard.sources.tables import OFFSETS_SCHEMA
 
@@ -96,28 +97,32 @@ def archive_catch_up_rounds(spark: SparkSession, data_dir: str, round_size: int
                             root: str | None = None) -> DataFrame:
     """Catch the archive up in rounds of at most ``round_size`` offsets per partition.
 
-    The round of every pending message is computed once and written to
-    ``root/plan`` (cutting lineage); then, round by round, that round's
-    messages are archived to ``root/archive/round=<r>`` and the positions
-    snapshot ``r`` is written after them.  Given the same ``root``, a restarted
-    run recomputes the same plan and skips every round whose positions are
-    already committed.  Returns one row per round and partition with what it took.
+    All pending messages are written once, in one folder per round, so the log is
+    read as often for many rounds as for one.  Then, round by round, that folder
+    is archived to ``root/archive/round=<r>``, and the positions snapshot ``r`` is
+    written after it.  Given the same ``root``, a restarted run goes on with the
+    first round without positions.  If there is none, it plans what has been
+    logged since, and round numbers go on.  Returns one row per round and
+    partition of the plan it worked on.
     """
     t = tables(spark, data_dir)
     root = root or output_dir(spark, "catch_up")
-    log, stored = t.messages(), t.offsets()
     positions = SnapshotTable(spark, f"{root}/offsets", OFFSETS_SCHEMA)
-    if not positions.committed():
-        O.catch_up_plan(log, stored, round_size).write.mode("overwrite").parquet(f"{root}/plan")
-    plan = spark.read.parquet(f"{root}/plan")
+    stored = positions.read(initial=t.offsets())
+    done, last = positions.latest() or 0, 0
+    plans = SnapshotTable(spark, f"{root}/plans", O.PLAN_SCHEMA)
+    if plans.committed():
+        last = plans.read().agg(F.max("round")).first()[0] or 0
+    if last <= done:
+        pending = O.catch_up_messages(t.messages(), stored, round_size).withColumn("round", F.col("round") + done)
+        # Numbers of plans that were begun are not used again.
+        folder = plans.path(len(list_subdirs(spark, f"{root}/plans")) + 1)
+        pending.repartition("round", "topic", "partition").write.partitionBy("round").parquet(folder)
+    plan = plans.read()
     rounds = O.catch_up_rounds(plan)
-    n_rounds = rounds.agg(F.max("round")).first()[0] or 0
-    for r in range(1, n_rounds + 1):
-        if positions.is_committed(r):
-            continue
-        taken = plan.filter(F.col("round") == r).select(*IDENTITY)
-        msgs = log.join(taken, IDENTITY, "left_semi").select(*IDENTITY, "ts", "value").distinct()
-        A.write_partitioned(A.archive_records(msgs), f"{root}/archive/round={r}")
+    for r in range(done + 1, (rounds.agg(F.max("round")).first()[0] or 0) + 1):
+        taken = plan.filter(F.col("round") == r)
+        A.write_partitioned(A.archive_records(taken), f"{root}/archive/round={r}")
         positions.write(O.commit_offsets(positions.read(below=r, initial=stored), taken), r)
     return rounds.select("round", "topic", "partition", "messages", "first_offset", "last_offset")
 

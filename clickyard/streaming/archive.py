@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickyard.operators import archive as A
-from clickyard.operators.joins import bounded_broadcast
 from clickyard.operators.messages import IDENTITY
 from clickyard.operators.offsets import commit_offsets, valid_positions
 from clickyard.sources.snapshots import SnapshotTable
@@ -79,7 +78,7 @@ def start_archive(log_stream: DataFrame, stored_offsets: DataFrame, root: str,
     """Start the archive pipeline over an envelope stream, resuming after ``stored_offsets``."""
     spark = log_stream.sparkSession
     # Read once: later micro-batches join against this checkpointed copy.
-    positions = bounded_broadcast(valid_positions(stored_offsets).checkpoint(eager=True))
+    positions = valid_positions(stored_offsets).checkpoint(eager=True)
     pending = (log_stream.select(*IDENTITY, "ts", "value")
                .join(positions, ["topic", "partition"], "left")
                .filter(F.col("stored_offset").isNull() | (F.col("offset") > F.col("stored_offset")))

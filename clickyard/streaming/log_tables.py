@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickyard.functions.keys import dotted_key
 from clickyard.functions.payload import decode_clicks
-from clickyard.operators.messages import IDENTITY
+from clickyard.operators.messages import IDENTITY, publish_messages
 from clickyard.streaming.common import Trigger, drop_redelivered, unique_name
 
 
@@ -26,6 +26,21 @@ def start_message_dedup(log_stream: DataFrame, root: str, trigger: Trigger | Non
     return (trigger or Trigger()).apply(writer).start()
 
 
+def start_click_publish(log_stream: DataFrame, root: str, trigger: Trigger | None = None,
+                        dedup_horizon: str | None = None) -> StreamingQuery:
+    """Append each valid click once to ``root/messages``, as a JSON message with only path and hot.
+
+    As in :func:`start_message_dedup`, neither copies nor replayed batches are
+    written twice.  ``src_*`` columns name the message that a click came from.
+    """
+    clicks = decode_clicks(log_stream.select(*IDENTITY, "ts", "value")).filter("valid").select(*IDENTITY, "ts", "path", "hot")
+    messages = publish_messages(drop_redelivered(clicks, horizon=dedup_horizon), ["path", "hot"], IDENTITY)
+    writer = (messages.writeStream.queryName(unique_name("click_publish")).format("parquet")
+              .option("checkpointLocation", f"{root}/checkpoint").outputMode("append")
+              .option("path", f"{root}/messages"))
+    return (trigger or Trigger()).apply(writer).start()
+
+
 def start_event_time_windows(log_stream: DataFrame, root: str, width: str = "1 hour",
                              delay: str = "10 minutes", trigger: Trigger | None = None) -> StreamingQuery:
     """Clicks per dotted key per event-time tumbling window, with a watermark.

@@ -3,6 +3,7 @@
 import json
 import math
 from collections import defaultdict
+from datetime import datetime
 
 import numpy as np
 import pytest
@@ -19,6 +20,8 @@ from clickyard.plans import offsets as OF
 from clickyard.plans import quality as QU
 from clickyard.plans import streams as ST
 from clickyard.plans.oracle import CLICKS_CTE, MESSAGES_CTE, with_ctes
+from clickyard.sources.snapshots import SnapshotTable
+from clickyard.sources.tables import LOG_SCHEMA, OFFSETS_SCHEMA
 
 SCALES = ["sf0.01", "odd"]
 
@@ -179,6 +182,41 @@ def test_catch_up_rounds_law(spark):
         assert all(a[2] < b[1] for a, b in zip(parts, parts[1:]))
 
 
+def test_catch_up_goes_on_after_a_failure_and_with_new_messages(spark, scratch, monkeypatch):
+    def store(offsets):
+        rows = [("t", 0, o, datetime(2026, 3, 1), None, '{"path":"/a","hot":true}') for o in offsets]
+        spark.createDataFrame(rows, LOG_SCHEMA).write.mode("append").parquet(f"{scratch}/click_messages.parquet")
+
+    def archived(r):
+        ids = spark.read.parquet(f"{root}/archive/round={r}").select("_id").collect()
+        return sorted(int(i["_id"].rsplit("-", 1)[1]) for i in ids)
+
+    def position():
+        return SnapshotTable(spark, f"{root}/offsets", OFFSETS_SCHEMA).read().first()["offset"]
+
+    root = f"{scratch}/root"
+    spark.createDataFrame([("t-0", 4)], OFFSETS_SCHEMA).write.parquet(f"{scratch}/consumer_offsets.parquet")
+    store([3, 4, 5, 6, 7, 7, 9, 10])
+    write = OF.A.write_partitioned
+
+    def failing(df, path):
+        if path.endswith("round=2"):
+            raise RuntimeError("stopped")
+        write(df, path)
+
+    monkeypatch.setattr(OF.A, "write_partitioned", failing)
+    with pytest.raises(RuntimeError, match="stopped"):
+        OF.archive_catch_up_rounds(spark, scratch, round_size=2, root=root)
+    assert position() == 6
+    monkeypatch.setattr(OF.A, "write_partitioned", write)
+    assert OF.archive_catch_up_rounds(spark, scratch, round_size=2, root=root).count() == 3
+    assert position() == 10
+    assert OF.archive_catch_up_rounds(spark, scratch, round_size=2, root=root).count() == 0
+    store([10, 12])
+    assert [r["round"] for r in OF.archive_catch_up_rounds(spark, scratch, round_size=2, root=root).collect()] == [4]
+    assert [archived(r) for r in (1, 2, 3, 4)] == [[5, 6], [7, 9], [10], [12]] and position() == 12
+
+
 def test_event_time_windows_never_exceed_batch_counts(spark):
     d = data_dir("sf0.01")
     full = {(r["window_start"], r["_id"]): r["total"] for r in C.hourly_window_counts(spark, d).collect()}
