@@ -67,9 +67,9 @@ class Sketcher:
                 [mix(s ^ np.uint64(5)).sum().astype(np.int64) for s in sets], keys]
 
 
-def _with_sets(pairs: DataFrame, docs: DataFrame, id_: str, text: str, size: int) -> DataFrame:
+def _with_sets(pairs: DataFrame, docs: DataFrame, work: Workspace, id_: str, text: str, size: int) -> DataFrame:
     """The pairs (high, low) with the full shingle sets of low, ``a``, and of high, ``b``."""
-    ends = pairs.select(F.explode(F.array("high", "low")).alias("id")).distinct()
+    ends = work.keep(pairs.select(F.explode(F.array("high", "low")).alias("id")).distinct())
     chosen = docs.select(F.col(id_).alias("id"), F.col(text).alias("text")).join(small_enough(ends, MOST_SENT), "id", "left_semi")
 
     def make():
@@ -107,9 +107,9 @@ def _compared(both: DataFrame, percent: int) -> DataFrame:
     return both.mapInArrow(compare, "high bigint, low bigint, n bigint, common bigint, similar boolean, tokens array<bigint>")
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, id_: str, text: str, size: int, percent: int) -> DataFrame:
+def _confirmed(pairs: DataFrame, docs: DataFrame, work: Workspace, id_: str, text: str, size: int, percent: int) -> DataFrame:
     """The pairs (high, low) whose full shingle sets are similar enough."""
-    return _compared(_with_sets(pairs, docs, id_, text, size), percent).where("similar").select("high", "low")
+    return _compared(_with_sets(pairs, docs, work, id_, text, size), percent).where("similar").select("high", "low")
 
 
 def _across(group: DataFrame, percent: int) -> DataFrame:
@@ -166,7 +166,7 @@ def near_duplicates(docs: DataFrame, id_: str = "doc_id", text: str = "text", si
     star = (members.where("id > low").select(F.col("id").alias("high"), "low", "n").distinct()
             .join(sizes, "low").where(close).select("high", "low").distinct())
     star = work.keep(star)
-    links = work.keep(_confirmed(star, docs, id_, text, size, percent))
+    links = work.keep(_confirmed(star, docs, work, id_, text, size, percent))
     roots = components(links, work)
 
     labelled = (members.join(roots.withColumnRenamed("node", "id"), "id", "left")
@@ -174,11 +174,11 @@ def near_duplicates(docs: DataFrame, id_: str = "doc_id", text: str = "text", si
     mixed = (labelled.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("last"), F.count("*").alias("size"))
              .where("low < last AND size > 2").select("key", "low"))
     measured = work.keep(labelled.join(mixed, "key").where("id > low").select(F.col("id").alias("high"), "low").distinct())
-    group = work.keep(_compared(_with_sets(measured, docs, id_, text, size), percent)
+    group = work.keep(_compared(_with_sets(measured, docs, work, id_, text, size), percent)
                       .join(roots.withColumnRenamed("node", "high"), "high", "left")
                       .withColumn("root", F.coalesce("root", "high")))
     rest = work.keep(_across(group, percent).join(star, ["high", "low"], "left_anti"))
-    links = links.union(group.where("similar").select("high", "low")).union(_confirmed(rest, docs, id_, text, size, percent))
+    links = links.union(group.where("similar").select("high", "low")).union(_confirmed(rest, docs, work, id_, text, size, percent))
     roots = components(links, work).withColumnRenamed("node", "rep")
     classes = classes.join(roots, "rep", "left").select("s1", "s2", "n", F.coalesce("root", "rep").alias("root"))
     return (sketches.select("id", "n", "s1", "s2").join(classes, ["s1", "s2", "n"], "left")
