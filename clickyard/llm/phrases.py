@@ -59,16 +59,22 @@ class Fingerprints:
             return np.zeros(0, np.uint32)
         values = mix(np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.uint64) + np.uint64(1))
         ends = np.array(ends)
-        hashes = np.unique((self.ranges(values, np.append(0, ends[:-1]), ends) >> np.uint64(32)).astype(np.uint32))
-        return hashes[:HASHES]
+        hashes = (self.ranges(values, np.append(0, ends[:-1]), ends) >> np.uint64(32)).astype(np.uint32)
+        hashes.sort()
+        return hashes[np.append(True, hashes[1:] != hashes[:-1])][:HASHES]
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
     """Estimated overlap of two phrase sets, 0 to 1; two empty ones are equal."""
-    both = np.union1d(a, b)[:HASHES]
-    if not len(both):
+    both = np.concatenate([a, b])
+    both.sort()
+    shared = both[1:] == both[:-1]  # neither holds a hash twice
+    distinct = len(both) - int(shared.sum())
+    if not distinct:
         return 1.0
-    return float((np.isin(both, a) & np.isin(both, b)).sum() / len(both))
+    if distinct > HASHES:
+        shared = shared[np.cumsum(~shared) < HASHES]  # of the least hashes of both
+    return float(shared.sum() / min(distinct, HASHES))
 
 
 def with_next(docs: DataFrame, parts: int) -> DataFrame:
