@@ -33,32 +33,35 @@ def _lines(docs: DataFrame, id_: str, text: str) -> DataFrame:
                          F.split("line", " ").alias("words")).where(F.size("words") >= SIZE))
 
 
+#: The words of every sequence of SIZE words, as an array of structs.
+SEQUENCES = f"arrays_zip({', '.join(f'slice(words, {j + 1}, size(words) - {SIZE - 1})' for j in range(SIZE))})"
+
+
 def _tokens() -> Column:
-    code = ", ".join(f"words[i + {j}]" for j in range(SIZE))
-    return F.expr(f"array_distinct(transform(sequence(0, size(words) - {SIZE}), i -> xxhash64({code})))")
+    return F.expr(f"array_distinct(transform({SEQUENCES}, x -> xxhash64(x)))")
 
 
-def _magnitudes(lines: DataFrame) -> bytes:
+def _magnitudes(lines: DataFrame) -> list[int]:
     """For every value of the hash's part, the magnitude of its tokens' count, in quarters of a doubling."""
-    counts = (lines.select(F.explode(_tokens()).alias("token"))
-              .groupBy(F.pmod("token", F.lit(COUNTERS)).alias("part")).count().collect())
-    sizes = {r.part: min(127, 1 + int(4 * math.log2(r["count"]))) for r in counts}
-    return bytes(sizes.get(part, 1) for part in range(COUNTERS))
+    part = F.xxhash64("words").bitwiseAND(COUNTERS - 1).alias("part")  # rows, not arrays: compiled code hashes them
+    counts = lines.select(F.explode(F.expr(SEQUENCES)).alias("words")).groupBy(part).count().collect()
+    sizes = {r.part: 1 + int(4 * math.log2(r["count"])) for r in counts}
+    return [min(127, sizes.get(part, 1)) for part in range(COUNTERS)]
 
 
-def _by_rarity(magnitudes: bytes) -> Column:
+def _by_rarity(magnitudes: list[int]) -> Column:
     """The tokens in one order for all lines: by the magnitude of their count, then by hash."""
-    def ordered(token: Column) -> Column:
-        size = F.substring(F.lit(magnitudes), F.pmod(token, F.lit(COUNTERS)).cast("int") + 1, F.lit(1))
-        return F.shiftleft(F.ascii(size.cast("string")).cast("bigint"), 56).bitwiseOR(F.shiftrightunsigned(token, 8))
-    return F.array_sort(F.transform(_tokens(), ordered))
+    first = f"cast(split('{','.join(str(m << 56) for m in magnitudes)}', ',') AS array<bigint>)"
+    ordered = F.expr(f"transform(__tokens, t -> coalesce({first}[int(t & {COUNTERS - 1})] | shiftrightunsigned(t, 8), 0L))")
+    return F.sort_array(ordered)
 
 
 def similar_lines(docs: DataFrame, work: Workspace, id_: str = "doc_id", text: str = "text", percent: int = 80) -> DataFrame:
     """(id, like): the hashes of lines and of an earlier line that each is like, but not equal to."""
     lines = _lines(docs, id_, text)
     magnitudes = _magnitudes(lines)
-    listed = lines.select("doc", "at", "id", F.inline(F.array(F.struct(_by_rarity(magnitudes).alias("tokens")))))
+    listed = lines.select("doc", "at", "id", _tokens().alias("__tokens"))
+    listed = listed.select("doc", "at", "id", F.inline(F.array(F.struct(_by_rarity(magnitudes).alias("tokens")))))
     first = F.expr(f"slice(tokens, 1, size(tokens) - cast(ceil({percent} * size(tokens) / 100) AS int) + 1)")
     listed = work.keep(listed.select("doc", "at", "id", F.size("tokens").alias("n"), first.alias("tokens")))
     postings = listed.select("doc", "at", "id", "n", F.posexplode("tokens").alias("pos", "token"))
