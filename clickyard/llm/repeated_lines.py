@@ -93,15 +93,13 @@ def similar_lines(docs: DataFrame, work: Workspace, id_: str = "doc_id", text: s
     return work.keep(near.groupBy("id").agg(F.min("like").alias("like")))
 
 
-def remove_repeated_lines(docs: DataFrame, id_: str = "doc_id", text: str = "text", percent: int = 80,
-                          least_left: float = 0.0) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, id_: str = "doc_id", text: str = "text", percent: int = 80) -> DataFrame:
     """The documents without lines that repeat an earlier one, and the number of these, ``removed_lines``.
 
     Lines are earlier by document id, then by place.  They repeat if they are
     equal but for case and outer blanks, or if their five-word sequences overlap
     in ``percent`` percent of their union.  Lines of under five words always
-    stay.  A document of which less than ``least_left`` would be left is a copy
-    as a whole; it stays whole, for a later step that handles documents.
+    stay.
 
     No row is dropped.  Null texts stay null.  Documents without an id stay as
     they are; rows that share one count as one document with equal lines once.
@@ -122,6 +120,6 @@ def remove_repeated_lines(docs: DataFrame, id_: str = "doc_id", text: str = "tex
         i -> __lines[i]), '\\n')""".replace(f"split({text}, '\\n')", "__lines"))
     docs = docs.select(*kept).join(gone, id_, "left").withColumn("__lines", F.when(F.col("__gone").isNotNull(), F.split(text, "\n")))
     docs = docs.withColumn("__left", F.when(F.col("__gone").isNotNull(), left))
-    edit = F.col("__left").isNotNull() & (F.length("__left") >= least_left * F.length(text))
+    edit = F.col("__left").isNotNull()
     return docs.select(*[F.when(edit, F.col("__left")).otherwise(F.col(text)).alias(text) if c == text else F.col(c) for c in kept],
                        F.when(edit, F.size("__gone")).otherwise(0).alias("removed_lines"))
