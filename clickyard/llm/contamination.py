@@ -1,10 +1,9 @@
 """Find test items of a benchmark in documents, edited copies included.
 
-Seeds are five-word sequences of the items.  A first pass counts the documents
-that hold each; of every three sequences in a row the rarest becomes a seed, so
-a copied run of seven words always holds one, and everyday phrases hardly ever
-are seeds.  A second pass aligns the words around each seed with its item
-(Smith-Waterman) and keeps passages that match a large part of the item.
+Seeds are all five-word sequences of the items, so a copy is found if it has five
+words in a row unchanged.  The words around each seed are aligned with its item
+(Smith-Waterman), and passages that match a large part of the item are kept.
+Items of fewer words are found as whole texts only.
 
 Items are taken in blocks of bounded size, which are sent to all tasks; each
 block is one more pass over the documents.
@@ -20,7 +19,7 @@ from pyspark.sql import functions as F
 from clickyard.llm.tables import map_texts
 from clickyard.llm.textcodes import WordHasher, ragged, slices
 
-SEED_WORDS, SPREAD = 5, 3
+SEED_WORDS = 5
 BLOCK_CHARS = 20_000_000
 
 
@@ -38,32 +37,19 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
 
 
 class Items:
-    """A block of items: their words and the places of their seeds, by hash."""
+    """A block of items: their words, and the places of their seeds, by the seeds' length and hash."""
 
     def __init__(self, rows: list, hasher: WordHasher):
         self.ids = [r[0] for r in rows]
         texts = [r[1] for r in rows]
         self.words, self.first = hasher.words(texts)
-        self.codes, at, self.offset = hasher.shingles(texts, SEED_WORDS)
-        self.item = np.repeat(np.arange(len(rows)), np.diff(at))
-        self.at = at
-
-    def choose(self, frequency: dict[int, int]) -> None:
-        """Keep the rarest of every few sequences in a row."""
-        often = np.array([frequency.get(int(c), 0) for c in self.codes.view(np.int64)], np.int64)
-        chosen = np.zeros(len(often), bool)
-        for a, b in zip(self.at[:-1], self.at[1:], strict=True):
-            for i in range(a, max(b - SPREAD, a) + 1 if b > a else a):
-                chosen[i + int(often[i:min(i + SPREAD, b)].argmin())] = True
-        self.codes, self.item, self.offset = self.codes[chosen], self.item[chosen], self.offset[chosen]
-        self.sort()
-
-    def sort(self) -> None:
-        order = np.argsort(self.codes, kind="stable")
-        self.codes, self.item, self.offset = self.codes[order], self.item[order], self.offset[order]
-
-    def short(self) -> bool:
-        return bool((np.diff(self.first) < SEED_WORDS).any())
+        sizes = np.where(np.diff(self.first) > 0, SEED_WORDS, 0)
+        self.seeds = {}
+        for size in np.unique(sizes[sizes > 0]).tolist():
+            own = np.flatnonzero(sizes == size)
+            codes, at, offset = hasher.shingles([texts[i] for i in own], size)
+            order = np.argsort(codes, kind="stable")
+            self.seeds[size] = codes[order], np.repeat(own, np.diff(at))[order], offset[order]
 
 
 def _hits(sorted_codes: np.ndarray, maybe: np.ndarray, codes: np.ndarray) -> np.ndarray:
@@ -79,42 +65,21 @@ def _marks(codes: np.ndarray) -> np.ndarray:
     return maybe
 
 
-def _frequencies(docs: DataFrame, text: str, codes: np.ndarray) -> dict[int, int]:
-    """Documents that hold each of the codes; there are as many as the block of items has."""
-    def run(batches):
-        hasher, maybe = WordHasher(), _marks(codes)
-        for batch in batches:
-            texts = [t or "" for t in batch.column(0).to_pylist()]
-            found = []
-            for a, b in slices(texts):
-                own, at, _ = hasher.shingles(texts[a:b], SEED_WORDS)
-                hits = _hits(codes, maybe, own)
-                doc = np.searchsorted(at, hits, side="right")
-                found.append(np.unique(np.stack([doc.astype(np.uint64), own[hits]]), axis=1)[1])
-            code, number = np.unique(np.concatenate(found) if found else np.zeros(0, np.uint64), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(code.view(np.int64)), pa.array(number)], names=["code", "n"])
-
-    counted = docs.select(text).mapInArrow(run, "code bigint, n bigint").groupBy("code").agg(F.sum("n").alias("n"))
-    return {r.code: r.n for r in counted.toLocalIterator()}
-
-
 def find_items(docs: DataFrame, items: DataFrame, id_: str = "doc_id", text: str = "text", item_id: str = "item_id",
                item_text: str = "text", least: float = 0.5) -> DataFrame:
     """(id, item id, score, first_word, last_word) of each item found in a document, at its best place.
 
     ``score`` is the alignment's score as a share of the item's words; passages
     under ``least`` don't count.  An item of under five words is found where all
-    of its words stand in a row, alone in their text.  Null and blank texts and
-    items have no matches; equal items and repeated documents are reported each.
+    of its words stand in a row, alone in their text.  Null and blank texts and items have no matches;
+    equal items and repeated documents are reported each.
     """
     out = f"{item_id} bigint, score double, first_word bigint, last_word bigint"
     found = docs.sparkSession.createDataFrame([], f"{id_} bigint, {out}")
     for block in _blocks(items.select(item_id, item_text).where(F.col(item_text).isNotNull())):
         chosen = Items(block, WordHasher())
-        if not len(chosen.codes):
-            continue
-        chosen.choose(_frequencies(docs, text, np.unique(chosen.codes)))
-        found = found.union(_search(docs, chosen, id_, text, out, least))
+        if chosen.seeds:
+            found = found.union(_search(docs, chosen, id_, text, out, least))
     return found
 
 
@@ -134,35 +99,39 @@ def _search(docs: DataFrame, items: Items, id_: str, text: str, out: str, least:
     length = np.diff(items.first)
 
     def make():
-        hasher, maybe = WordHasher(), _marks(items.codes)
+        hasher, marks = WordHasher(), {size: _marks(codes) for size, (codes, _, _) in items.seeds.items()}
 
         def work(texts):
-            codes, at, within = hasher.shingles(texts, SEED_WORDS)
-            hits = _hits(items.codes, maybe, codes)
-            if not len(hits):
-                return [[[] for _ in texts]]
-            words, first = hasher.words(texts)
-            low = np.searchsorted(items.codes, codes[hits], side="left")
-            number = np.searchsorted(items.codes, codes[hits], side="right") - low
-            seed, hit = ragged(low, number), np.repeat(hits, number)
-            doc = np.searchsorted(at, hit, side="right") - 1
-            begin = within[hit] - items.offset[seed]  # where the item would begin
             result = [[] for _ in texts]
-            order = np.lexsort((begin, items.item[seed], doc))
-            best: dict[tuple[int, int], tuple] = {}
-            reach = (-1, -1, 0)
-            for d, i, b in zip(doc[order].tolist(), items.item[seed[order]].tolist(), begin[order].tolist(), strict=True):
-                n = int(length[i])
-                slack = n // 4 + 1
-                if reach[:2] == (d, i) and b <= reach[2]:
-                    continue  # the passage aligned before holds this place
-                start, end = max(0, b - slack), min(b + n + 2 * slack, int(first[d + 1] - first[d]))
-                reach = (d, i, b + slack)
-                score, last = align(items.words[items.first[i]:items.first[i + 1]], words[first[d] + start:first[d] + end])
-                if score >= least * n and score > best.get((d, i), (0,))[0]:
-                    best[d, i] = (score, max(0, start + last - n), start + last - 1)
-            for (d, i), (score, a, b) in best.items():
-                result[d].append((items.ids[i], score / int(length[i]), a, b))
+            for size, (seeds, item, offset) in items.seeds.items():
+                codes, at, within = hasher.shingles(texts, size)
+                hits = _hits(seeds, marks[size], codes)
+                if not len(hits):
+                    continue
+                words, first = hasher.words(texts)
+                low = np.searchsorted(seeds, codes[hits], side="left")
+                number = np.searchsorted(seeds, codes[hits], side="right") - low
+                seed, hit = ragged(low, number), np.repeat(hits, number)
+                doc = np.searchsorted(at, hit, side="right") - 1
+                begin = within[hit] - offset[seed]  # where the item would begin
+                order = np.lexsort((begin, item[seed], doc))
+                best: dict[tuple[int, int], tuple] = {}
+                reach = (-1, -1, 0)
+                for d, i, b in zip(doc[order].tolist(), item[seed[order]].tolist(), begin[order].tolist(), strict=True):
+                    n = int(length[i])
+                    slack = n // 4 + 1
+                    if reach[:2] == (d, i) and b <= reach[2]:
+                        continue  # the passage aligned before holds this place
+                    start, end = max(0, b - slack), min(b + n + 2 * slack, int(first[d + 1] - first[d]))
+                    reach = (d, i, b + slack)
+                    own, passage = items.words[items.first[i]:items.first[i + 1]], words[first[d] + start:first[d] + end]
+                    if np.isin(own, passage).sum() < least * n:
+                        continue  # no alignment scores more than the words that the passage has
+                    score, last = align(own, passage)
+                    if score >= least * n and score > best.get((d, i), (0,))[0]:
+                        best[d, i] = (score, max(0, start + last - n), start + last - 1)
+                for (d, i), (score, a, b) in best.items():
+                    result[d].append((items.ids[i], score / int(length[i]), a, b))
             return [result]
 
         kinds = pa.list_(pa.struct([(n, pa.int64() if t == "bigint" else pa.float64())
