@@ -3,7 +3,7 @@
 Seeds are all five-word sequences of the items, so a copy is found if it has five
 words in a row unchanged.  The words around each seed are aligned with its item
 (Smith-Waterman), and passages that match a large part of the item are kept.
-Items of fewer words are found as whole texts only.
+Items of fewer words are their own seeds.
 
 Items are taken in blocks of bounded size, which are sent to all tasks; each
 block is one more pass over the documents.
@@ -43,7 +43,7 @@ class Items:
         self.ids = [r[0] for r in rows]
         texts = [r[1] for r in rows]
         self.words, self.first = hasher.words(texts)
-        sizes = np.where(np.diff(self.first) > 0, SEED_WORDS, 0)
+        sizes = np.minimum(np.diff(self.first), SEED_WORDS)
         self.seeds = {}
         for size in np.unique(sizes[sizes > 0]).tolist():
             own = np.flatnonzero(sizes == size)
@@ -71,7 +71,7 @@ def find_items(docs: DataFrame, items: DataFrame, id_: str = "doc_id", text: str
 
     ``score`` is the alignment's score as a share of the item's words; passages
     under ``least`` don't count.  An item of under five words is found where all
-    of its words stand in a row, alone in their text.  Null and blank texts and items have no matches;
+    of its words stand in a row.  Null and blank texts and items have no matches;
     equal items and repeated documents are reported each.
     """
     out = f"{item_id} bigint, score double, first_word bigint, last_word bigint"
