@@ -21,16 +21,22 @@ from pyspark.sql import functions as F
 from clickyard.llm.tables import Workspace, small_enough
 
 SIZE = 5
+LONG = 20  # characters from which a line of fewer words counts too, such as one in a script without blanks
+BLANK = r"\s\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+#: White space inside a line that is not a single blank already.
+UNEVEN = rf"[{BLANK}&&[^ \n]][{BLANK}&&[^\n]]*+| [{BLANK}&&[^\n]]++"
 COUNTERS = 16_384  # token counts are summed by this part of the hash; frequent tokens stand out
 MOST_SENT = 2_000_000  # rows of two numbers that are broadcast at most
 
 
 def _lines(docs: DataFrame, id_: str, text: str) -> DataFrame:
-    """(doc, at, id, words) of the lines that have enough words; id is a hash of the line."""
-    lines = docs.where(F.col(id_).isNotNull()).select(F.col(id_).alias("doc"), F.posexplode(F.split(text, "\n")).alias("at", "line"))
+    """(doc, at, id, words) of the lines that have enough words or characters; id is a hash of the line."""
+    even = F.regexp_replace(text, UNEVEN, " ")
+    lines = docs.where(F.col(id_).isNotNull()).select(F.col(id_).alias("doc"), F.posexplode(F.split(even, "\n")).alias("at", "line"))
     lines = lines.withColumn("line", F.lower(F.trim("line")))
     return (lines.select("doc", "at", F.xxhash64("line").alias("id"), F.xxhash64(F.lit(1), "line").alias("id2"),
-                         F.split("line", " ").alias("words")).where(F.size("words") >= SIZE))
+                         F.split("line", " ").alias("words"))
+            .where((F.size("words") >= SIZE) | (F.length("line") >= LONG)))
 
 
 #: The words of every sequence of SIZE words, as an array of structs.
@@ -58,7 +64,7 @@ def _by_rarity(magnitudes: list[int]) -> Column:
 
 def similar_lines(docs: DataFrame, work: Workspace, id_: str = "doc_id", text: str = "text", percent: int = 80) -> DataFrame:
     """(id, like): the hashes of lines and of an earlier line that each is like, but not equal to."""
-    lines = _lines(docs, id_, text)
+    lines = _lines(docs, id_, text).where(F.size("words") >= SIZE)
     magnitudes = _magnitudes(lines)
     listed = lines.select("doc", "at", "id", _tokens().alias("__tokens"))
     listed = listed.select("doc", "at", "id", F.inline(F.array(F.struct(_by_rarity(magnitudes).alias("tokens")))))
@@ -97,9 +103,10 @@ def remove_repeated_lines(docs: DataFrame, id_: str = "doc_id", text: str = "tex
     """The documents without lines that repeat an earlier one, and the number of these, ``removed_lines``.
 
     Lines are earlier by document id, then by place.  They repeat if they are
-    equal but for case and outer blanks, or if their five-word sequences overlap
-    in ``percent`` percent of their union.  Lines of under five words always
-    stay.
+    equal but for case and white space, or if their five-word sequences overlap
+    in ``percent`` percent of their union.  Lines of under five words have no
+    such sequences: from 20 characters on they go if they are equal, shorter
+    ones always stay.
 
     No row is dropped.  Null texts stay null.  Documents without an id stay as
     they are; rows that share one count as one document with equal lines once.
