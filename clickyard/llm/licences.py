@@ -1,8 +1,8 @@
 """Recognise licence texts and notices by the digest of their canonical form.
 
-Case, punctuation, white space, copyright lines and spellings that mean the
-same don't count.  Whole texts, and single lines as notices, are joined to the
-digests of known licences.
+Case, punctuation, white space, copyright notices and spellings that mean the
+same don't count, nor how the lines are wrapped.  Whole texts, and single lines
+as notices, are joined to the digests of known licences.
 """
 
 from __future__ import annotations
@@ -58,16 +58,40 @@ THIS SOFTWARE."""),
 ]
 
 
+#: Lines that are copyright notices, in canonical form; running text can begin a line with "copyright" too.
+NOTICE = r"(?m)^ *+(?:copyright +(?:c|year|yyyy|[12]\d{3}) |c +(?:year|[12]\d{3}) |all rights reserved *$)[^\n]*+$"
+#: Where a BSD licence names its holder.
+HOLDER = r"neither the names? of .{1,200}? nor the names? of"
+
+
 def canonical(text: Column) -> Column:
     """The text's canonical form, line by line: words of letters and digits with single blanks between."""
-    text = F.regexp_replace(F.lower(text), r"(?m)^[\s#*/;-]*+(?:copyright\b|\(c\)|©|all rights reserved)[^\n]*+$", "")
-    text = F.regexp_replace(text, r"[^\p{L}\p{N}\n]++", " ")
+    text = F.regexp_replace(F.replace(F.lower(text), F.lit("©"), F.lit(" c ")), r"[^\p{L}\p{N}\n]++", " ")
     text = F.concat(F.lit(" "), F.replace(text, F.lit("\n"), F.lit(" \n ")), F.lit(" "))
-    for spelling, meaning in EQUIVALENT.items():
-        text = F.replace(text, F.lit(f" {spelling} "), F.lit(f" {meaning} "))
+    return _same_spelling(text, EQUIVALENT)
+
+
+def _same_spelling(text: Column, spellings) -> Column:
+    for spelling in spellings:
+        text = F.replace(text, F.lit(f" {spelling} "), F.lit(f" {EQUIVALENT[spelling]} "))
     return text
 
 
+def _whole(form: Column) -> Column:
+    """A canonical form as one line; only now do spellings meet that a line's end parted."""
+    text = F.concat(F.lit(" "), F.trim(F.regexp_replace(form, r"\s+", " ")), F.lit(" "))
+    return F.trim(F.regexp_replace(_same_spelling(text, [x for x in EQUIVALENT if " " in x]), HOLDER, "neither"))
+
+
+def _wholes(form: Column) -> Column:
+    """The whole text with its copyright notices and, if there are any, without them.
+
+    Some licences hold notices of their own, which other wrapping can move into running text.
+    """
+    without = _whole(F.regexp_replace(form, NOTICE, ""))
+    return F.when(form.rlike(NOTICE), F.array(_whole(form), without)).otherwise(F.array(_whole(form)))
+
+
 def _digest(text: Column) -> Column:
     return F.when(text != "", F.sha2(text, 256))
 
@@ -85,12 +109,13 @@ def find_licences(docs: DataFrame, known: DataFrame | None = None, id_: str = "d
     without words, match nothing.  Rows that share an id get the findings of all.
     """
     known = known_licences(docs.sparkSession) if known is None else known
-    digests = (known.select("licence", _digest(F.trim(F.regexp_replace(canonical(F.col("text")), r"\s+", " "))).alias("digest"))
+    digests = (known.select("licence", F.explode(_wholes(canonical(F.col("text")))).alias("text"))
+               .select("licence", _digest(F.col("text")).alias("digest"))
                .where("digest IS NOT NULL").groupBy("digest").agg(F.min("licence").alias("licence")))
     forms = docs.select(F.col(id_).alias("id"), F.inline(F.array(F.struct(canonical(F.coalesce(text, F.lit(""))).alias("form")))))
-    whole = F.struct(F.lit(True).alias("whole"), F.trim(F.regexp_replace("form", r"\s+", " ")).alias("part"))
+    wholes = F.transform(_wholes(F.col("form")), lambda x: F.struct(F.lit(True).alias("whole"), x.alias("part")))
     lines = F.transform(F.array_distinct(F.split("form", "\n")), lambda x: F.struct(F.lit(False).alias("whole"), F.trim(x).alias("part")))
-    parts = forms.select("id", F.inline(F.concat(F.array(whole), lines))).select("id", "whole", _digest(F.col("part")).alias("digest"))
+    parts = forms.select("id", F.inline(F.concat(wholes, lines))).select("id", "whole", _digest(F.col("part")).alias("digest"))
     found = (parts.join(digests, "digest").groupBy("id")
              .agg(F.min(F.when(F.col("whole"), F.col("licence"))).alias("licence"),
                   F.array_sort(F.collect_set(F.when(~F.col("whole"), F.col("licence")))).alias("notices")))
