@@ -7,6 +7,9 @@ as notices, are joined to the digests of known licences.
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +21,17 @@ EQUIVALENT = {
     "version 2 0": "version 2", "version 3 0": "version 3", "http": "https",
 }
 
+#: Licences in full, one file each, named by their SPDX identifiers.
+TEXTS = Path(__file__).with_name("licence_texts")
+
+#: Titles that stand above some licences, or don't.
+TITLES = {
+    "MIT": ["The MIT License", "The MIT License (MIT)"],
+    "ISC": ["ISC License", "The ISC License"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "The BSD 2-Clause License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "The BSD 3-Clause License"],
+}
+
 #: Notices in common use, and short licences in full.
 KNOWN = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -97,7 +111,17 @@ def _digest(text: Column) -> Column:
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(KNOWN, "licence string, text string")
+    """(licence, text) of notices and of full texts, these also with other titles, without list numbers or appendix."""
+    known = KNOWN + [(path.stem, path.read_text(encoding="utf-8")) for path in sorted(TEXTS.glob("*.txt"))]
+    for name, text in list(known):
+        terms, end, _ = text.partition("END OF TERMS AND CONDITIONS")
+        if end:
+            known += [(name, terms), (name, terms + end)]
+        elif name in TITLES and len(text) > 500:
+            text = text.removeprefix("MIT License\n")
+            for body in (text, re.sub(r"(?m)^ *\d\. ", "", text)):
+                known += [(name, f"{title}\n{body}") for title in ["", *TITLES[name]]]
+    return spark.createDataFrame(known, "licence string, text string")
 
 
 def find_licences(docs: DataFrame, known: DataFrame | None = None, id_: str = "doc_id", text: str = "text") -> DataFrame:
