@@ -27,7 +27,7 @@ from clickyard.llm.shards import pack
 from clickyard.llm.tables import Workspace
 from clickyard.llm.textcodes import ragged
 
-ORDER = 5  # bytes of the longest context
+ORDER = 4  # bytes of the longest context
 END = 255
 END_WORD = b""  # closes the words of each text
 CHUNK = 2_000_000  # bytes that are looked at together

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-SHARD_CHARS = 12_000_000
+SHARD_CHARS = 20_000_000
 
 
 def pack(docs: DataFrame, text: str, most: int | None = None) -> DataFrame:
