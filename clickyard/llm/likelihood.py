@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickyard.llm.shards import pack
+from clickyard.llm.shards import pack, unpack
 from clickyard.llm.tables import Workspace
 from clickyard.llm.textcodes import ragged
 
@@ -33,11 +33,6 @@ END_WORD = b""  # closes the words of each text
 CHUNK = 2_000_000  # bytes that are looked at together
 
 
-def lower_bytes(texts: pa.Array) -> list[bytes]:
-    """The texts in UTF-8 with A-Z in lower case."""
-    return [t.encode().lower() for t in texts.to_pylist()]
-
-
 def chunks(texts: list[bytes]):
     """Lists of texts of about CHUNK bytes together, or of one."""
     held, size = [], 0
@@ -101,7 +96,7 @@ def _keys(shards: DataFrame) -> DataFrame:
     def run(batches):
         for batch in batches:
             for shard, texts, learn in zip(*batch.columns, strict=True):
-                whole, learn = lower_bytes(texts.values), learn.as_py()
+                whole, learn = unpack(texts), learn.as_py()
                 words, others, codes, counts = Counter({END_WORD: sum(learn)}), set(), [], []
                 for own in (True, False):
                     for part in chunks([t for t, x in zip(whole, learn, strict=True) if x == own]):
@@ -118,7 +113,7 @@ def _keys(shards: DataFrame) -> DataFrame:
                     rows[key] = pa.array(values)
                     yield pa.RecordBatch.from_pydict(rows | {"n": pa.array(n, pa.int64())})
 
-    return shards.select("shard", "text", "learn").mapInArrow(run, "shard bigint, code bigint, word binary, n bigint")
+    return shards.select("shard", "texts", "learn").mapInArrow(run, "shard bigint, code bigint, word binary, n bigint")
 
 
 def text_likelihoods(docs: DataFrame, learn: Column, id_: str = "doc_id", text: str = "text") -> DataFrame:
@@ -145,30 +140,31 @@ def text_likelihoods(docs: DataFrame, learn: Column, id_: str = "doc_id", text:
 
     def predict(group: pa.Table) -> pa.Table:
         codes = group["code"].to_numpy()
-        return pa.table({"code": codes, "value": log_probabilities(codes, group["n"].to_numpy(), pairs)})
+        return pa.table({"code": codes, "value": log_probabilities(codes, group["n"].to_numpy(), pairs).astype(np.float32)})
 
     codes = coded.groupBy("code").agg(F.sum("n").alias("n"))
-    values = codes.groupBy(F.expr("code >> 8 & 65535")).applyInArrow(predict, "code bigint, value double")
+    values = codes.groupBy(F.expr("code >> 8 & 65535")).applyInArrow(predict, "code bigint, value float")
     words = work.keep(worded.groupBy("word").agg(F.sum("n").alias("n")))
     size = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count_if(F.col("n") > 0).alias("distinct")).first()
-    answers = (coded.join(values, "code").select("shard", "code", "word", "value")
-               .union(worded.drop("n").join(words, "word").select("shard", "code", "word", F.col("n").cast("double"))))
+    columns = ["shard", "code", "value", "word", "n"]
+    answers = (coded.drop("n").join(values, "code").withColumn("n", F.lit(None).cast("long")).select(*columns)
+               .union(worded.drop("n").join(words, "word").withColumn("value", F.lit(None).cast("float")).select(*columns)))
 
     def score(shard: pa.Table, answers: pa.Table) -> pa.Table:
         of_code = answers.filter(pc.is_valid(answers["code"])).sort_by("code")
         codes, values = of_code["code"].to_numpy(), of_code["value"].to_numpy()
         of_word = answers.filter(pc.is_valid(answers["word"]))
-        count = dict(zip(of_word["word"].to_pylist(), of_word["value"].to_pylist(), strict=True))
+        count = list(zip(of_word["word"].to_pylist(), of_word["n"].to_pylist(), strict=True))
         unit = math.log10(size.tokens + 0.5 * (size.distinct + 1))
-        base = {w: math.log10(n + 0.5) - unit for w, n in count.items()}
-        known = {w: n > 0 for w, n in count.items()}
+        base, unknown = {w: math.log10(n + 0.5) - unit for w, n in count}, {w for w, n in count if not n}
         rows = []
-        for part in chunks(lower_bytes(shard["text"].chunk(0).values)):
+        for part in chunks(unpack(shard["texts"][0])):
             each = values[np.searchsorted(codes, sequences(part))]
-            scores = np.add.reduceat(each, np.cumsum([0, *(len(t) + 1 for t in part[:-1])]))
+            scores = np.add.reduceat(each, np.cumsum([0, *(len(t) + 1 for t in part[:-1])]), dtype=float)
             for text, value in zip(part, scores.tolist(), strict=True):
                 tokens = [*text.split(), END_WORD]
-                rows.append((len(tokens), sum(map(known.__getitem__, tokens)), size.tokens, math.fsum(map(base.__getitem__, tokens)), value))
+                rows.append((len(tokens), len(tokens) - sum(map(unknown.__contains__, tokens)), size.tokens,
+                             math.fsum(map(base.__getitem__, tokens)), value))
         own = [shard[c].chunk(0).values for c in ("id", "learn")]
         return pa.table([*own, *map(pa.array, zip(*rows, strict=True))], names=names)
 

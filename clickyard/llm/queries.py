@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickyard.llm import contamination, licences, near_duplicates, personal_data, phrases, quality, repeated_lines
-from clickyard.llm import likelihood, secret_scan, tokens, wavelet
+from clickyard.llm import collocations, likelihood, secret_scan, tokens, wavelet
 from clickyard.llm.spans import joined
 from clickyard.llm.tables import read
 from clickyard.session import new_work_dir
@@ -109,3 +109,8 @@ def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     kept_back = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
     scored = likelihood.text_likelihoods(read(spark, data_dir, "documents"), ~kept_back)
     return scored.select("doc_id", (~F.col("learnt")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strongest phrases of two to four words of every language."""
+    return collocations.collocations(read(spark, data_dir, "documents"))

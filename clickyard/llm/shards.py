@@ -16,28 +16,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-SHARD_CHARS = 20_000_000
+SHARD_CHARS = 16_000_000
+EDGE = b"\xff"  # in no UTF-8 text
 
 
-def pack(docs: DataFrame, text: str, most: int | None = None) -> DataFrame:
-    """(shard, one array per column of ``docs``): rows in shards of about ``most`` characters, or one row.
+def pack(docs: DataFrame, text: str) -> DataFrame:
+    """(shard, texts, one array per other column): rows in shards of about SHARD_CHARS characters, or one row.
 
-    No row moves between tasks.  Null texts become empty ones.
+    ``texts`` holds the shard's texts compressed, A-Z in lower case; see
+    :func:`unpack`.  Null texts become empty ones.  No row moves between tasks.
     """
-    most = most or SHARD_CHARS
-    docs = docs.withColumn(text, F.coalesce(text, F.lit("")))
-    schema = T.StructType([T.StructField("shard", T.LongType())] + [T.StructField(f.name, T.ArrayType(f.dataType)) for f in docs.schema])
+    others = [c for c in docs.columns if c != text]
+    docs = docs.select(F.coalesce(text, F.lit("")).alias(text), *others)
+    schema = T.StructType([T.StructField("shard", T.LongType()), T.StructField("texts", T.BinaryType())]
+                          + [T.StructField(c, T.ArrayType(docs.schema[c].dataType)) for c in others])
 
     def run(batches):
         made = TaskContext.get().partitionId() << 32
         for batch in batches:
-            total = np.cumsum(pc.binary_length(batch.column(text)).to_numpy(zero_copy_only=False).astype(np.int64))
-            parts = -(-int(total[-1]) // most) if len(total) else 0
-            cuts = np.searchsorted(total, total[-1] * np.arange(1, parts) / parts) + 1 if parts else []
-            cuts = np.unique([0, *cuts, len(total)])
+            if not len(batch):
+                continue
+            total = np.cumsum(pc.binary_length(batch.column(0)).to_numpy(zero_copy_only=False).astype(np.int64))
+            parts = max(1, -(-int(total[-1]) // SHARD_CHARS))
+            cuts = np.unique([0, *np.searchsorted(total, total[-1] * np.arange(1, parts) / parts) + 1, len(total)])
             for a, b in zip(cuts[:-1], cuts[1:], strict=True):
-                rows = [pa.ListArray.from_arrays(pa.array([0, b - a], pa.int32()), c.slice(a, b - a)) for c in batch.columns]
-                yield pa.RecordBatch.from_arrays([pa.array([made]), *rows], names=schema.names)
+                texts = EDGE.join(t.encode() for t in batch.column(0).slice(a, b - a).to_pylist()).lower()
+                rows = [pa.ListArray.from_arrays(pa.array([0, b - a], pa.int32()), c.slice(a, b - a)) for c in batch.columns[1:]]
+                packed = pa.array([pa.compress(texts, "zstd", asbytes=True)], pa.binary())
+                yield pa.RecordBatch.from_arrays([pa.array([made]), packed, *rows], names=schema.names)
                 made += 1
 
     return docs.mapInArrow(run, schema)
+
+
+def unpack(texts: pa.BinaryScalar) -> list[bytes]:
+    """The texts of a shard in UTF-8."""
+    return pa.input_stream(texts.as_buffer(), compression="zstd").read().split(EDGE)
