@@ -26,6 +26,7 @@ from clickyard.llm.shards import EDGE, pack, unpack
 from clickyard.llm.tables import Workspace, small_enough
 
 MOST_SENT = 2_000_000  # pairs of words that are broadcast at most
+SHARD = 10_000_000  # bytes of text in a shard
 PARTS = 1024  # words are numbered in so many parts
 BREAK = 0  # stands for rare words and for what ends a piece of text
 #: Ends of pieces become a byte that no text holds, and tabs become blanks.
@@ -137,7 +138,7 @@ def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", least:
     """
     work = Workspace(docs.sparkSession, "collocations")
     rows = docs.select(F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"), F.col(text).alias("text"))
-    shards = work.keep(_numbered(pack(rows, "text")))
+    shards = work.keep(_numbered(pack(rows, "text", SHARD)))
     listed = shards.select("shard", F.posexplode("vocabulary").alias("place", "w")).select("shard", "place", "w.*")
     counts = work.keep(listed.groupBy("lang", "word").agg(F.sum("n").alias("n")))
     part = F.pmod(F.xxhash64("lang", "word"), F.lit(PARTS))

@@ -30,6 +30,7 @@ from clickyard.llm.textcodes import ragged
 ORDER = 4  # bytes of the longest context
 END = 255
 END_WORD = b""  # closes the words of each text
+SHARD = 18_000_000  # bytes of text in a shard
 CHUNK = 2_000_000  # bytes that are looked at together
 
 
@@ -130,8 +131,8 @@ def text_likelihoods(docs: DataFrame, learn: Column, id_: str = "doc_id", text:
     """
     work = Workspace(docs.sparkSession, "likelihood")
     rows = docs.select(F.col(id_).alias("id"), F.col(text).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
-    shards = work.keep(pack(rows, "text"))
-    keys = work.keep(_keys(shards))
+    shards = work.keep(pack(rows, "text", SHARD))
+    keys = work.keep(_keys(shards), "zstd")
     coded, worded = keys.where("code IS NOT NULL"), keys.where("word IS NOT NULL")
 
     pairs = np.zeros((256, 256))

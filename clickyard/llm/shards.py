@@ -16,12 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-SHARD_CHARS = 16_000_000
 EDGE = b"\xff"  # in no UTF-8 text
 
 
-def pack(docs: DataFrame, text: str) -> DataFrame:
-    """(shard, texts, one array per other column): rows in shards of about SHARD_CHARS characters, or one row.
+def pack(docs: DataFrame, text: str, most: int) -> DataFrame:
+    """(shard, texts, one array per other column): rows in shards of at most ``most`` bytes or so, or one row.
 
     ``texts`` holds the shard's texts compressed, A-Z in lower case; see
     :func:`unpack`.  Null texts become empty ones.  No row moves between tasks.
@@ -37,7 +36,7 @@ def pack(docs: DataFrame, text: str) -> DataFrame:
             if not len(batch):
                 continue
             total = np.cumsum(pc.binary_length(batch.column(0)).to_numpy(zero_copy_only=False).astype(np.int64))
-            parts = max(1, -(-int(total[-1]) // SHARD_CHARS))
+            parts = max(1, -(-int(total[-1]) // most))
             cuts = np.unique([0, *np.searchsorted(total, total[-1] * np.arange(1, parts) / parts) + 1, len(total)])
             for a, b in zip(cuts[:-1], cuts[1:], strict=True):
                 texts = EDGE.join(t.encode() for t in batch.column(0).slice(a, b - a).to_pylist()).lower()

@@ -28,10 +28,10 @@ class Workspace:
     def __init__(self, spark: SparkSession, name: str):
         self.spark, self.folder, self.written = spark, new_work_dir(spark, name), 0
 
-    def keep(self, df: DataFrame) -> DataFrame:
+    def keep(self, df: DataFrame, compression: str | None = None) -> DataFrame:
         self.written += 1
         path = f"{self.folder}/{self.written}"
-        df.write.parquet(path)
+        df.write.parquet(path, compression=compression)
         return self.spark.read.schema(df.schema).parquet(path)
 
 

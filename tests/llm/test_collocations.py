@@ -9,7 +9,6 @@ import pytest
 from conftest import data_dir
 
 from clickyard.llm import collocations as C
-from clickyard.llm import shards
 from clickyard.llm.queries import phrase_collocations
 
 SCHEMA = "doc_id bigint, text string, lang string, n string, phrase string"  # the last two clash with added columns
@@ -46,7 +45,7 @@ def rows_of(df):
 
 @pytest.mark.parametrize("most", [7, 2000])
 def test_equal_to_counting(spark, monkeypatch, most):
-    monkeypatch.setattr(shards, "SHARD_CHARS", 3000)
+    monkeypatch.setattr(C, "SHARD", 3000)
     rng = np.random.default_rng(4)
     parts = ["New", "york", "city", "the", "of", "é", "日本", "a\x1cb", "x,", "y. ", "z\n", "\t", "\x0b", "hall"]
     rows = [(" ".join(rng.choice(parts, rng.integers(0, 40), p=rng.dirichlet(np.ones(len(parts))))), rng.choice(["en", "de"]))

@@ -9,7 +9,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickyard.llm import likelihood as L
-from clickyard.llm import shards
 from clickyard.llm.queries import text_likelihoods
 
 SCHEMA = "doc_id bigint, text string, score string, learnt string"  # the last two clash with added columns
@@ -68,7 +67,7 @@ def check(spark, texts, learn):
 
 
 def test_equal_to_a_plain_model(spark, monkeypatch):
-    monkeypatch.setattr(shards, "SHARD_CHARS", 4000)
+    monkeypatch.setattr(L, "SHARD", 4000)
     monkeypatch.setattr(L, "CHUNK", 500)
     rng = np.random.default_rng(1)
     parts = ["the", " ", "The", "\n", "and", ", ", "é", "日本", "\t", "\x0b", "ab", " ", "\U0001f600", "an"]
