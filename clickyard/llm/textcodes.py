@@ -2,17 +2,21 @@
 
 A batch is laid out as one array of symbols.  The hash of any range of it comes
 from prefix sums of a polynomial modulo 2**64, so a million words cost a few
-array operations instead of a million Python steps.
+array operations instead of a million Python steps.  Such a polynomial gives some
+long patterned ranges equal values, so long ranges get a digest of their own.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 import numpy as np
 
 BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 INVERSE = pow(BASE, -1, 2**64)
 SPACES = b" \t\n\x0b\x0c\r"
-BATCH_CHARS = 2_000_000
+BATCH_CHARS = 500_000
+LONG = 256  # symbols from which a range is digested by itself
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -37,7 +41,11 @@ class RangeHasher:
             n = len(values)
         total = np.zeros(n + 1, np.uint64)
         np.cumsum(values * self.up[:n], out=total[1:])
-        return mix((total[ends] - total[starts]) * self.down[starts] + (ends - starts).astype(np.uint64))
+        hashes = mix((total[ends] - total[starts]) * self.down[starts] + (ends - starts).astype(np.uint64))
+        for i in np.flatnonzero(ends - starts >= LONG):
+            digest = hashlib.blake2b(values[starts[i]:ends[i]].tobytes(), digest_size=8).digest()
+            hashes[i] = int.from_bytes(digest, "little")
+        return hashes
 
 
 def byte_values() -> np.ndarray:
