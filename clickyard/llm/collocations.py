@@ -138,7 +138,8 @@ def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", least:
     """
     work = Workspace(docs.sparkSession, "collocations")
     rows = docs.select(F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"), F.col(text).alias("text"))
-    shards = work.keep(_numbered(pack(rows, "text", SHARD)))
+    texts = work.keep(pack(rows, "text", SHARD))  # kept, or each task would run two Python processes
+    shards = work.keep(_numbered(texts))
     listed = shards.select("shard", F.posexplode("vocabulary").alias("place", "w")).select("shard", "place", "w.*")
     counts = work.keep(listed.groupBy("lang", "word").agg(F.sum("n").alias("n")))
     part = F.pmod(F.xxhash64("lang", "word"), F.lit(PARTS))
