@@ -9,9 +9,11 @@ taking a tenth of all increments reaches the join as a single row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickyard.functions.timeparts import utc_date
+
 
 def distinct_increments(increments: DataFrame) -> DataFrame:
     """One row per ``incr_id``: copies repeat the whole row, so this is a hash ``distinct()``."""
@@ -70,3 +72,18 @@ def unseeded(counters: DataFrame, increments: DataFrame) -> DataFrame:
         F.sum(F.coalesce("delta", F.lit(0))).cast("long").alias("delta_sum"),
         F.min("ts").alias("first_ts")))
     return per_session.join(counters.select("_id"), "_id", "left_anti")
+
+
+def history(counters: DataFrame, increments: DataFrame) -> DataFrame:
+    """date, _id, increments, added, count: each session's count after every daily batch that touches it.
+
+    Increments are summed per day and session first, so the running sum of even
+    the busiest session reads one row per day.
+    """
+    daily = (distinct_increments(increments).groupBy(utc_date(F.col("ts")).alias("date"), "_id").agg(
+        F.count(F.lit(1)).alias("increments"),
+        F.sum(F.coalesce("delta", F.lit(0))).cast("long").alias("added")))
+    so_far = F.sum("added").over(Window.partitionBy("_id").orderBy("date"))
+    return (daily.withColumn("_sum", so_far).join(counters.select("_id", F.col("count").alias("_old")), "_id", "left")
+            .select("date", "_id", "increments", "added",
+                    (F.coalesce("_old", F.lit(0)) + F.col("_sum")).cast("long").alias("count")))

@@ -157,3 +157,21 @@ def hot_share_hourly(clicks: DataFrame) -> DataFrame:
                 F.count(F.lit(1)).alias("clicks"),
                 F.count_if(F.col("hot")).alias("hot_clicks"))
             .withColumn("hot_share", F.col("hot_clicks") / F.col("clicks")))
+
+
+def section_traffic(clicks: DataFrame, catalog: DataFrame) -> DataFrame:
+    """level, date, section, clicks, hot_clicks, links: per day and section, with all subtotals.
+
+    ``level`` names the grouping (``day_section``, ``day``, ``section``, ``all``), so
+    clicks of links without a section are told apart from subtotals.  Clicks are
+    counted per day and path first: the catalog join and the distinct links of
+    all four levels work on these counts.
+    """
+    per_link = (clicks.groupBy(utc_date(F.col("ts")).alias("date"), "path")
+                .agg(F.count(F.lit(1)).alias("clicks"), F.count_if(F.col("hot")).alias("hot_clicks")))
+    level = F.element_at(F.array(*map(F.lit, ("day_section", "day", "section", "all"))), F.grouping_id().cast("int") + 1)
+    return (per_link.join(catalog.select("path", "section"), "path", "left")
+            .cube("date", "section").agg(
+                level.alias("level"), F.sum("clicks").alias("clicks"), F.sum("hot_clicks").alias("hot_clicks"),
+                F.count_distinct("path").alias("links"))
+            .select("level", "date", "section", "clicks", "hot_clicks", "links"))

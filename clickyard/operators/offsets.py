@@ -16,6 +16,7 @@ from clickyard.operators.messages import IDENTITY
 from clickyard.operators.sequence import gaps, ordinal, prior_max
 
 PARTITION = ["topic", "partition"]
+EARLIEST = -2  # what the message log takes for the first offset it still has
 
 # Pending messages with the round that archives them.
 PLAN_SCHEMA = T.StructType([
@@ -153,3 +154,13 @@ def late_arrivals(log: DataFrame, threshold_us: int = 60_000_000) -> DataFrame:
     return (lateness(log).filter(F.col("lateness_us") > threshold_us)
             .select(*IDENTITY, "ts", "prior_max", "lateness_us"))
 
+
+
+def start_positions(log: DataFrame, stored: DataFrame) -> DataFrame:
+    """topic, partition, start_offset for every partition of the log.
+
+    That is the offset after the stored one, or EARLIEST if none is stored or
+    the stored one is negative.  Stored partitions that the log lacks give no row.
+    """
+    start = F.when(F.col("stored_offset") >= 0, F.col("stored_offset") + 1).otherwise(F.lit(EARLIEST))
+    return _with_positions(log.select(*PARTITION).distinct(), stored).select(*PARTITION, start.cast("long").alias("start_offset"))

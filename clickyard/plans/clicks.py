@@ -226,3 +226,15 @@ def click_republish(spark: SparkSession, data_dir: str) -> DataFrame:
     msgs.write.mode("append").parquet(out)
     return spark.read.parquet(out)
 
+
+
+def section_traffic_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily traffic per site section, with subtotals per day, per section and for the whole log."""
+    return counts.section_traffic(clicks(spark, data_dir), tables(spark, data_dir).catalog())
+
+
+SECTION_TRAFFIC_REPORT_SQL = with_ctes(CLICKS_CTE, """
+SELECT CASE GROUPING(date, section) WHEN 0 THEN 'day_section' WHEN 1 THEN 'day' WHEN 2 THEN 'section' ELSE 'all' END AS level,
+       date, section, count(*) AS clicks, count(*) FILTER (WHERE hot) AS hot_clicks, count(DISTINCT path) AS links
+FROM (SELECT c.*, CAST(timezone('UTC', ts) AS DATE) AS date, section FROM clicks c LEFT JOIN link_catalog l ON l.path = c.path)
+GROUP BY GROUPING SETS ((date, section), (date), (section), ()) HAVING count(*) > 0""")

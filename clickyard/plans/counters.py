@@ -83,3 +83,18 @@ SELECT _id, count(*) AS increments, sum(coalesce(delta, 0)) AS delta_sum, min(ts
 FROM (SELECT DISTINCT ON (incr_id) * FROM counter_increments)
 WHERE _id NOT IN (SELECT _id FROM session_counters)
 GROUP BY _id"""
+
+
+def session_counter_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each session's count after every daily batch of increments, for auditing how counters grow."""
+    t = tables(spark, data_dir)
+    return C.history(t.counters(), t.increments())
+
+
+SESSION_COUNTER_HISTORY_SQL = """
+WITH daily AS (
+  SELECT CAST(timezone('UTC', ts) AS DATE) AS date, _id, count(*) AS increments, CAST(sum(coalesce(delta, 0)) AS BIGINT) AS added
+  FROM (SELECT DISTINCT ON (incr_id) * FROM counter_increments) GROUP BY ALL)
+SELECT date, d._id, increments, added,
+       CAST(coalesce(s."count", 0) + sum(added) OVER (PARTITION BY d._id ORDER BY date) AS BIGINT) AS "count"
+FROM daily d LEFT JOIN session_counters s ON s._id = d._id"""

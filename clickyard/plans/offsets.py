@@ -165,3 +165,14 @@ FROM (
                           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max
   FROM msgs)
 WHERE epoch_us(prior_max) - epoch_us(ts) > 60000000""")
+
+
+def archive_start_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where a restarted archive consumer starts in every partition: after its stored offset, else at the earliest."""
+    t = tables(spark, data_dir)
+    return O.start_positions(t.messages(), t.offsets())
+
+
+ARCHIVE_START_POSITIONS_SQL = with_ctes(MESSAGES_CTE + "," + _VALID_POSITIONS_SQL, """
+SELECT DISTINCT m.topic, m."partition", CASE WHEN stored_offset >= 0 THEN stored_offset + 1 ELSE -2 END AS start_offset
+FROM msgs m LEFT JOIN positions p ON p.topic = m.topic AND p."partition" = m."partition\"""")

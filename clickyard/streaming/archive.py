@@ -23,6 +23,7 @@ from clickyard.operators.messages import IDENTITY
 from clickyard.operators.offsets import commit_offsets, valid_positions
 from clickyard.sources.snapshots import SnapshotTable
 from clickyard.sources.tables import OFFSETS_SCHEMA
+from clickyard.streaming.compaction import ArchiveFiles
 from clickyard.streaming.common import Trigger, consume, drop_redelivered, start_foreach_batch
 
 
@@ -61,7 +62,8 @@ class ArchiveSink:
         return A.read_partitioned(self.spark, path, schema)
 
     def archive(self) -> DataFrame:
-        return self._table("archive", A.ARCHIVE_SCHEMA)
+        """All records; see :mod:`clickyard.streaming.compaction` for the files they lie in."""
+        return ArchiveFiles(self.spark, self.root).records().drop("file")
 
     def time_index(self) -> DataFrame:
         return self._table("time_index", A.TIME_SCHEMA)
