@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickyard.llm.shards import EDGE, pack, unpack
+from clickyard.llm.shards import EDGE, pack, squeeze, unpack, unsqueeze
 from clickyard.llm.tables import Workspace, small_enough
 
 MOST_SENT = 2_000_000  # pairs of words that are broadcast at most
@@ -53,7 +53,7 @@ def _numbered(shards: DataFrame) -> DataFrame:
                     [pa.array([x[1] for x in listed], pa.string()), pa.array([x[2].decode() for x in listed], pa.string()),
                      pa.array(count[1:])], names=["lang", "word", "n"])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([shard.as_py()]), pa.array([places.tobytes()]),
+                    [pa.array([shard.as_py()]), pa.array([squeeze(places)]),
                      pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), words)], names=["shard", "places", "vocabulary"])
 
     return shards.mapInArrow(run, "shard bigint, places binary, vocabulary array<struct<lang:string,word:string,n:bigint>>")
@@ -63,7 +63,9 @@ def transform(words: np.ndarray) -> np.ndarray:
     """The word before each place, places in the order of the four words from there on; the last word comes before the first."""
     order = words.astype(np.int64)
     for step in (1, 2):
-        order = np.unique(order << 32 | np.roll(order, -step), return_inverse=True)[1]
+        pairs = order << 32
+        pairs |= np.roll(order, -step)
+        order = np.unique(pairs, return_inverse=True)[1]
     return words[np.argsort(order, kind="stable") - 1]
 
 
@@ -71,7 +73,7 @@ class Index:
     """The places of a shard in the order of the words from there on, given the word before each."""
 
     def __init__(self, before: np.ndarray):
-        self.next = np.argsort(before, kind="stable")  # where the place after each one stands in the order
+        self.next = np.argsort(before, kind="stable").astype(np.int32)  # where the place after each one stands in the order
         self.first = before[self.next]
 
     def longer(self, intervals: np.ndarray) -> np.ndarray:
@@ -95,7 +97,7 @@ def _pairs(indexes: DataFrame) -> DataFrame:
     def run(batches):
         for batch in batches:
             for shard, before in zip(*batch.columns, strict=True):
-                index = Index(np.frombuffer(before.as_buffer(), np.int32))
+                index = Index(np.frombuffer(unsqueeze(before), np.int32))
                 intervals = index.longer(index.longer(np.zeros(len(index.first), np.int64)))
                 wanted = (index.first != BREAK) & (index.first[index.next] != BREAK)
                 (a, b), count = index.phrases(intervals, wanted, 2)
@@ -108,7 +110,7 @@ def _longer_phrases(index: pa.Table, frequent: pa.Table) -> pa.Table:
     """(phrase, n): a shard's phrases of three and four words all of whose pairs are frequent."""
     found, counts = [], []
     if len(index) and len(frequent):
-        index = Index(np.frombuffer(index["before"][0].as_buffer(), np.int32))
+        index = Index(np.frombuffer(unsqueeze(index["before"][0]), np.int32))
         intervals = index.longer(index.longer(np.zeros(len(index.first), np.int64)))
         pairs = np.sort(frequent["pair"].to_numpy())
         own = index.first.astype(np.int64) << 32 | index.first[index.next]
@@ -149,18 +151,18 @@ def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", least:
     def index(shard: pa.Table, ids: pa.Table) -> pa.Table:
         if not len(shard):
             return pa.table({"shard": pa.array([], pa.int64()), "before": pa.array([], pa.binary())})
-        places = np.frombuffer(shard["places"][0].as_buffer(), np.int32)
+        places = np.frombuffer(unsqueeze(shard["places"][0]), np.int32)
         to = np.zeros(places.max() + 1, np.int32)
         to[ids["place"].to_numpy() + 1] = ids["id"].to_numpy()
         places = to[places]
         places = places[(places != BREAK) | (np.roll(places, 1) != BREAK)]  # one break is as good as many
         places = places if len(places) else np.zeros(1, np.int32)
-        return pa.table({"shard": shard["shard"], "before": pa.array([transform(places).tobytes()])})
+        return pa.table({"shard": shard["shard"], "before": pa.array([squeeze(transform(places))])})
 
     ids = listed.join(words.drop("n"), ["lang", "word"]).select(F.col("shard").alias("shard"), "place", "id")
     indexes = work.keep(shards.select("shard", "places").groupBy("shard").cogroup(ids.groupBy("shard"))
                         .applyInArrow(index, "shard bigint, before binary"))
-    pairs = work.keep(_pairs(indexes))
+    pairs = work.keep(_pairs(indexes), "zstd")
     frequent = work.keep(pairs.groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= least))
     of_shard = pairs.join(small_enough(frequent.select("pair"), MOST_SENT), "pair").select(F.col("shard").alias("shard"), "pair")
     longer = (indexes.groupBy("shard").cogroup(of_shard.groupBy("shard"))

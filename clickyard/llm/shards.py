@@ -41,7 +41,7 @@ def pack(docs: DataFrame, text: str, most: int) -> DataFrame:
             for a, b in zip(cuts[:-1], cuts[1:], strict=True):
                 texts = EDGE.join(t.encode() for t in batch.column(0).slice(a, b - a).to_pylist()).lower()
                 rows = [pa.ListArray.from_arrays(pa.array([0, b - a], pa.int32()), c.slice(a, b - a)) for c in batch.columns[1:]]
-                packed = pa.array([pa.compress(texts, "zstd", asbytes=True)], pa.binary())
+                packed = pa.array([squeeze(texts)], pa.binary())
                 yield pa.RecordBatch.from_arrays([pa.array([made]), packed, *rows], names=schema.names)
                 made += 1
 
@@ -50,4 +50,13 @@ def pack(docs: DataFrame, text: str, most: int) -> DataFrame:
 
 def unpack(texts: pa.BinaryScalar) -> list[bytes]:
     """The texts of a shard in UTF-8."""
-    return pa.input_stream(texts.as_buffer(), compression="zstd").read().split(EDGE)
+    return unsqueeze(texts).split(EDGE)
+
+
+def squeeze(data: bytes | np.ndarray) -> bytes:
+    """Compress what a shard carries between tasks."""
+    return pa.compress(data, "zstd", asbytes=True)
+
+
+def unsqueeze(data: pa.BinaryScalar) -> bytes:
+    return pa.input_stream(data.as_buffer(), compression="zstd").read()
