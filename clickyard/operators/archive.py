@@ -150,3 +150,34 @@ def coverage(archive: DataFrame, time_idx: DataFrame, hot_idx: DataFrame) -> Dat
 def archive_from_log(log: DataFrame) -> DataFrame:
     """Archive records of every distinct message of a log."""
     return archive_records(log.select(*IDENTITY, "ts", "value").distinct())
+
+
+# Folders that the archive by path is dealt into.
+PATH_BUCKETS = 64
+BY_PATH_SCHEMA = T.StructType([*ARCHIVE_SCHEMA.fields, T.StructField("path", T.StringType())])
+
+
+def path_bucket(path: Column) -> Column:
+    """The folder that records of a path lie in."""
+    return F.pmod(F.xxhash64(path), F.lit(PATH_BUCKETS)).cast("int")
+
+
+def write_by_path(records: DataFrame, location: str, files: int = 4) -> None:
+    """Write archive records with their decoded ``path``, so that a lookup opens few files.
+
+    A path's records lie in one folder, sorted by path, with a Bloom filter on it.
+    Each folder is dealt over up to ``files`` tasks by record, so a hot path doesn't
+    end in one.  Records without a readable path are left out.
+    """
+    rows = decode_clicks(records.select("_id", "content", "ts", "date"), "content").filter(F.col("path").isNotNull()).select(*BY_PATH_SCHEMA.names)
+    rows = rows.withColumn("bucket", path_bucket(F.col("path")))
+    (rows.repartition("bucket", F.pmod(F.xxhash64("_id"), F.lit(files))).sortWithinPartitions("bucket", "path")
+     .write.partitionBy("bucket").option("parquet.bloom.filter.enabled#path", "true").parquet(location))
+
+
+def fetch_by_path(spark: SparkSession, location: str, path: str) -> DataFrame:
+    """The archive records of exactly one path; only its folder is listed and read."""
+    schema = T.StructType([*BY_PATH_SCHEMA.fields, T.StructField("bucket", T.IntegerType())])
+    bucket = spark.range(1).select(path_bucket(F.lit(path))).first()[0]
+    found = spark.read.schema(schema).parquet(location).filter((F.col("bucket") == bucket) & (F.col("path") == path))
+    return found.select(*ARCHIVE_SCHEMA.names)

@@ -211,3 +211,13 @@ PATH_INDEX_LOOKUP_SQL = with_ctes(ARCHIVE_CTE, """
 SELECT a._id FROM archive a JOIN decoded d
   ON a._id = d.topic || '-' || CAST(d."partition" AS VARCHAR) || '-' || CAST(d."offset" AS VARCHAR)
 WHERE (d.reason IS NULL OR d.reason = 'bad_hot') AND json_extract_string(d.value, '$.path') = '/home'""")
+
+
+def path_archive_fetch(spark: SparkSession, data_dir: str, path: str = PATH_LOOKUP) -> DataFrame:
+    """Full archive records of one path, from a copy of the archive that is laid out by path."""
+    loc = build_archive(spark, data_dir, indexes=())
+    A.write_by_path(read_archive(spark, loc), loc.index("by_path"))
+    return A.fetch_by_path(spark, loc.index("by_path"), path)
+
+
+PATH_ARCHIVE_FETCH_SQL = PATH_INDEX_LOOKUP_SQL.replace("SELECT a._id", "SELECT a.*")
