@@ -1,124 +1,132 @@
 """Remove lines that repeat earlier lines of the corpus, edited copies included.
 
 An exact set-similarity join with built-in functions only.  A line's tokens are
-its five-word sequences, the rarest first.  Two lines that are similar enough
-must share a token among the first few of both (prefix filter), have about the
-same number of tokens (length filter) and leave room for enough common ones
-after the shared ones (positional filter).  What passes is compared in full.
+its different words, the rarest first.  Two lines that are similar enough must
+share a word among the first few of both (prefix filter), have about the same
+number of words (length filter) and leave room for enough common ones after the
+first that they share (positional filter).  What passes is compared in full.
 
 A line goes if any earlier line is like it, so one partner is enough: lines are
-first paired with the earliest line that shares a token, and only those without
-a match there with all others.
+first compared with one early line for each rare word that many lines share, and
+only those without a match there with all others.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickyard.llm.tables import Workspace, small_enough
 
-SIZE = 5
+LEAST = 5  # words of a line from which it counts
 LONG = 20  # characters from which a line of fewer words counts too, such as one in a script without blanks
-BLANK = r"\s\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-#: White space inside a line that is not a single blank already.
-UNEVEN = rf"[{BLANK}&&[^ \n]][{BLANK}&&[^\n]]*+| [{BLANK}&&[^\n]]++"
-COUNTERS = 16_384  # token counts are summed by this part of the hash; frequent tokens stand out
-MOST_SENT = 2_000_000  # rows of two numbers that are broadcast at most
+#: White space other than the blank and the end of a line.
+WHITE = "\t\x0b\x0c\r\x1c\x1d\x1e\x1f\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+RANKS = 1 << 17  # places of the table of word frequencies; of the words that share one, the most frequent counts
+MANY = 64  # lines with one rare word from which they are compared with an early one first
+MOST_SENT = 2_000_000  # rows of a few numbers that are broadcast at most
 
 
 def _lines(docs: DataFrame, id_: str, text: str) -> DataFrame:
-    """(doc, at, id, words) of the lines that have enough words or characters; id is a hash of the line."""
-    even = F.regexp_replace(text, UNEVEN, " ")
+    """(doc, at, line) of all lines, lower-cased and with single blanks."""
+    uneven = reduce(or_, [F.contains(F.col(text), F.lit(x)) for x in ["  ", *WHITE]])  # much faster than the expression
+    even = F.when(uneven, F.regexp_replace(text, f"[ {WHITE}]+", " ")).otherwise(F.col(text))
     lines = docs.where(F.col(id_).isNotNull()).select(F.col(id_).alias("doc"), F.posexplode(F.split(even, "\n")).alias("at", "line"))
-    lines = lines.withColumn("line", F.lower(F.trim("line")))
-    return (lines.select("doc", "at", F.xxhash64("line").alias("id"), F.xxhash64(F.lit(1), "line").alias("id2"),
-                         F.split("line", " ").alias("words"))
-            .where((F.size("words") >= SIZE) | (F.length("line") >= LONG)))
+    return lines.withColumn("line", F.lower(F.trim("line")))
 
 
-#: The words of every sequence of SIZE words, as an array of structs.
-SEQUENCES = f"arrays_zip({', '.join(f'slice(words, {j + 1}, size(words) - {SIZE - 1})' for j in range(SIZE))})"
+def _magnitudes(docs: DataFrame, text: str) -> list[int]:
+    """For every place of the table, the magnitude of its most frequent word's count, in quarters of a doubling."""
+    words = docs.select(F.explode(F.split(F.replace(F.lower(text), F.lit("\n"), F.lit(" ")), " ")).alias("word"))
+    counts = words.groupBy(F.xxhash64("word").alias("word")).count()
+    most = counts.groupBy(F.col("word").bitwiseAND(RANKS - 1).cast("int").alias("place")).agg(F.max("count").alias("n"))
+    sizes = {r.place: 1 + int(4 * math.log2(r.n)) for r in most.collect()}
+    return [min(127, sizes.get(place, 1)) for place in range(RANKS)]
 
 
-def _tokens() -> Column:
-    return F.expr(f"array_distinct(transform({SEQUENCES}, x -> xxhash64(x)))")
+def _by_rarity(magnitudes: list[int]) -> Column:
+    """The words of a line in one order for all lines: by the magnitude of their count, then by hash."""
+    first = f"cast(split('{','.join(map(str, magnitudes))}', ',') AS array<bigint>)"
+    ordered = F.expr("transform(split(line, ' '), w -> xxhash64(w))")
+    ranked = F.transform(ordered, lambda t: F.shiftleft(F.get(F.expr(first), t.bitwiseAND(RANKS - 1).cast("int")), 56)
+                         .bitwiseOR(F.shiftrightunsigned(t, 8)))
+    return F.sort_array(F.array_distinct(ranked))
 
 
-def _magnitudes(lines: DataFrame) -> list[int]:
-    """For every value of the hash's part, the magnitude of its tokens' count, in quarters of a doubling."""
-    part = F.xxhash64("words").bitwiseAND(COUNTERS - 1).alias("part")  # rows, not arrays: compiled code hashes them
-    counts = lines.select(F.explode(F.expr(SEQUENCES)).alias("words")).groupBy(part).count().collect()
-    sizes = {r.part: 1 + int(4 * math.log2(r["count"])) for r in counts}
-    return [min(127, sizes.get(part, 1)) for part in range(COUNTERS)]
+def similar_lines(lines: DataFrame, listed: DataFrame, work: Workspace, percent: int = 80) -> DataFrame:
+    """(id): the hashes of lines that are like an earlier line, but not equal to it.
 
+    ``listed`` has each line once, with its first place, number of words and rarest words.
+    """
+    postings = listed.select(F.posexplode("rare").alias("pos", "token"), "id", "n")
+    others = postings.select("token", F.col("id").alias("like"), F.col("n").alias("m"), F.col("pos").alias("pos2"))
 
-def _by_rarity(magnitudes: list[int]) -> Column:
-    """The tokens in one order for all lines: by the magnitude of their count, then by hash."""
-    first = f"cast(split('{','.join(str(m << 56) for m in magnitudes)}', ',') AS array<bigint>)"
-    ordered = F.expr(f"transform(__tokens, t -> coalesce({first}[int(t & {COUNTERS - 1})] | shiftrightunsigned(t, 8), 0L))")
-    return F.sort_array(ordered)
-
-
-def similar_lines(docs: DataFrame, work: Workspace, id_: str = "doc_id", text: str = "text", percent: int = 80) -> DataFrame:
-    """(id, like): the hashes of lines and of an earlier line that each is like, but not equal to."""
-    lines = _lines(docs, id_, text).where(F.size("words") >= SIZE)
-    magnitudes = _magnitudes(lines)
-    listed = lines.select("doc", "at", "id", _tokens().alias("__tokens"))
-    listed = listed.select("doc", "at", "id", F.inline(F.array(F.struct(_by_rarity(magnitudes).alias("tokens")))))
-    first = F.expr(f"slice(tokens, 1, size(tokens) - cast(ceil({percent} * size(tokens) / 100) AS int) + 1)")
-    listed = work.keep(listed.select("doc", "at", "id", F.size("tokens").alias("n"), first.alias("tokens")))
-    postings = listed.select("doc", "at", "id", "n", F.posexplode("tokens").alias("pos", "token"))
-    shared = work.keep(postings.groupBy("token").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("token"))
-    places = work.keep(postings.join(small_enough(shared, MOST_SENT), "token")
-                       .groupBy("token", "id", "n", "pos").agg(F.min(F.struct("doc", "at")).alias("first")))
-
-    chosen = work.keep(places.groupBy("id").agg(F.min("first").alias("first")).select("id", "first.*"))
-    own = lines.join(small_enough(chosen, MOST_SENT), ["id", "doc", "at"]).select("id", _tokens().alias("tokens"))
-    own = work.keep(own)
+    def candidates(later: DataFrame, earlier: DataFrame) -> DataFrame:
+        """Pairs that can be similar.
+
+        First by the place of a shared word, as if it were the first that they
+        share; then by all rare words: beyond those of the line whose rare words
+        end first, at most its other words can be common.
+        """
+        fits = f"""id <> like AND 100 * least(n, m) >= {percent} * greatest(n, m)
+            AND {100 + percent} * least(n - pos, m - pos2) >= {percent} * (n + m)"""
+        pairs = later.join(earlier, "token").where(fits).select("id", "like").distinct()
+        both = (pairs.join(listed.select("id", "n", "doc", "at", F.col("rare").alias("a")), "id")
+                .join(listed.select(F.col("id").alias("like"), F.col("n").alias("m"), F.col("doc").alias("doc2"), F.col("at").alias("at2"),
+                                    F.col("rare").alias("b")), "like").where("doc2 < doc OR doc2 = doc AND at2 < at"))
+        most = """size(array_intersect(a, b))
+            + CASE WHEN element_at(a, -1) <= element_at(b, -1) THEN n - size(a) ELSE m - size(b) END"""
+        return work.keep(both.where(f"{100 + percent} * ({most}) >= {percent} * (n + m)").select("id", "like"))
 
     def confirmed(pairs: DataFrame) -> DataFrame:
-        both = (pairs.join(own.withColumnRenamed("tokens", "a"), "id")
-                .join(own.select(F.col("id").alias("like"), F.col("tokens").alias("b")), "like"))
+        ids = pairs.select(F.explode(F.array("id", "like")).alias("id")).distinct()
+        places = work.keep(listed.join(ids, "id", "left_semi").select("id", "doc", "at"))
+        words = work.keep(lines.join(small_enough(places, MOST_SENT), ["doc", "at"])
+                          .where(F.xxhash64("line") == F.col("id")).dropDuplicates(["id"])
+                          .select("id", F.expr("array_distinct(transform(split(line, ' '), w -> xxhash64(w)))").alias("words")))
+        both = (pairs.join(words.withColumnRenamed("words", "a"), "id")
+                .join(words.select(F.col("id").alias("like"), F.col("words").alias("b")), "like"))
         common = F.size(F.array_intersect("a", "b"))
-        return both.where(100 * common >= percent * (F.size("a") + F.size("b") - common)).select("id", "like")
-
-    def candidates(later: DataFrame, earlier: DataFrame) -> DataFrame:
-        """Pairs with enough common tokens among their first ones, given how many can follow the last of these."""
-        pairs = (later.join(earlier, "token").where(f"first2 < first AND id <> like AND 100 * least(n, m) >= {percent} * greatest(n, m)")
-                 .groupBy("id", "like", "n", "m").agg(F.count("*").alias("common"), F.max("pos").alias("pos"), F.max("pos2").alias("pos2")))
-        return pairs.where(f"{100 + percent} * (common + least(n - pos, m - pos2) - 1) >= {percent} * (n + m)").select("id", "like")
+        return work.keep(both.where(100 * common >= percent * (F.size("a") + F.size("b") - common)).select("id").distinct())
 
-    others = places.select("token", F.col("id").alias("like"), F.col("n").alias("m"), F.col("pos").alias("pos2"), F.col("first").alias("first2"))
-    earliest = others.groupBy("token").agg(F.min(F.struct("first2", "like", "m", "pos2")).alias("e")).select("token", "e.*")
-    near = work.keep(confirmed(work.keep(candidates(places, work.keep(earliest)))))
-    rest = work.keep(candidates(places.join(near, "id", "left_anti"), others))
-    near = near.union(confirmed(rest))
-    return work.keep(near.groupBy("id").agg(F.min("like").alias("like")))
+    many = work.keep(postings.groupBy("token").count().where(F.col("count") > MANY).select("token"))
+    held = listed.select(F.posexplode("rare").alias("pos2", "token"), F.col("id").alias("like"), F.col("n").alias("m"), "doc")
+    early = (held.join(small_enough(many, MOST_SENT), "token").groupBy("token", F.floor(4 * F.log("m")).alias("size"))
+             .agg(*[F.min_by(c, "doc").alias(c) for c in ("like", "m", "pos2")]).drop("size"))
+    near = confirmed(candidates(postings, small_enough(work.keep(early), MOST_SENT)))
+    return near.union(confirmed(candidates(postings.join(small_enough(near, MOST_SENT), "id", "left_anti"), others)))
 
 
 def remove_repeated_lines(docs: DataFrame, id_: str = "doc_id", text: str = "text", percent: int = 80) -> DataFrame:
     """The documents without lines that repeat an earlier one, and the number of these, ``removed_lines``.
 
     Lines are earlier by document id, then by place.  They repeat if they are
-    equal but for case and white space, or if their five-word sequences overlap
-    in ``percent`` percent of their union.  Lines of under five words have no
-    such sequences: from 20 characters on they go if they are equal, shorter
-    ones always stay.
+    equal but for case and white space, or if their sets of words overlap in
+    ``percent`` percent of their union, whatever the words' order.  Lines of
+    under five different words only go if they are equal, and stay if they have
+    under five words and 20 characters.
 
     No row is dropped.  Null texts stay null.  Documents without an id stay as
     they are; rows that share one count as one document with equal lines once.
     """
     work = Workspace(docs.sparkSession, "repeated-lines")
-    similar = similar_lines(docs, work, id_, text, percent)
-    lines = _lines(docs, id_, text).select("doc", "at", "id", "id2")
-    firsts = work.keep(lines.groupBy("id", "id2").agg(F.min(F.struct("doc", "at")).alias("first"), F.count("*").alias("n"))
-                       .join(similar, "id", "left").where("n > 1 OR like IS NOT NULL")
-                       .select("id", "id2", "first", F.col("like").isNotNull().alias("near")))
-    gone = work.keep(lines.join(firsts, ["id", "id2"]).where(F.col("near") | (F.struct("doc", "at") != F.col("first")))
-                     .select("doc", "at"))
+    lines = _lines(docs, id_, text)
+    counted = lines.where(f"length(line) >= {LONG} OR size(split(line, ' ')) >= {LEAST}")
+    rare = F.expr(f"slice(tokens, 1, size(tokens) - cast(ceil({percent} * size(tokens) / 100) AS int) + 1)")
+    places = counted.select("doc", "at", F.xxhash64("line").alias("id"), F.xxhash64(F.lit(1), "line").alias("id2"),
+                            F.inline(F.array(F.struct(_by_rarity(_magnitudes(docs, text)).alias("tokens")))))
+    places = work.keep(places.select("doc", "at", "id", "id2", F.size("tokens").alias("n"), rare.alias("rare")))
+    firsts = work.keep(places.groupBy("id", "id2").agg(F.min(F.struct("doc", "at", "n", "rare")).alias("first"), F.count("*").alias("times"))
+                       .select("id", "id2", "first.*", "times"))
+    similar = similar_lines(lines, firsts.where(F.col("n") >= LEAST), work, percent).withColumn("near", F.lit(True))
+    firsts = work.keep(firsts.join(similar, "id", "left").where("times > 1 OR near")
+                       .select("id", "id2", F.struct("doc", "at").alias("first"), F.coalesce("near", F.lit(False)).alias("near")))
+    gone = work.keep(places.select("doc", "at", "id", "id2").join(firsts, ["id", "id2"])
+                     .where(F.col("near") | (F.struct("doc", "at") != F.col("first"))).select("doc", "at"))
     few = gone.limit(MOST_SENT + 1).count() <= MOST_SENT
     gone = gone.groupBy("doc").agg(F.collect_set("at").alias("__gone")).withColumnRenamed("doc", id_)
     gone = F.broadcast(gone) if few else gone  # else the texts are shuffled
