@@ -62,20 +62,23 @@ def similar_lines(lines: DataFrame, listed: DataFrame, work: Workspace, percent:
 
     ``listed`` has each line once, with its first place, number of words and rarest words.
     """
-    postings = listed.select(F.posexplode("rare").alias("pos", "token"), "id", "n")
-    others = postings.select("token", F.col("id").alias("like"), F.col("n").alias("m"), F.col("pos").alias("pos2"))
+    postings = listed.select(F.posexplode("rare").alias("pos", "token"), "id", "n", "bits")
+    others = postings.select("token", F.col("id").alias("like"), F.col("n").alias("m"), F.col("pos").alias("pos2"),
+                             F.col("bits").alias("bits2"))
 
     def candidates(later: DataFrame, earlier: DataFrame) -> DataFrame:
         """Pairs that can be similar.
 
         First by the place of a shared word, as if it were the first that they
-        share; then by all rare words: beyond those of the line whose rare words
-        end first, at most its other words can be common.
+        share, and by bits that stand for the rare words; then by these words:
+        beyond those of the line whose rare words end first, at most its other
+        words can be common.
         """
         fits = f"""id <> like AND 100 * least(n, m) >= {percent} * greatest(n, m)
-            AND {100 + percent} * least(n - pos, m - pos2) >= {percent} * (n + m)"""
-        pairs = later.join(earlier, "token").where(fits).select("id", "like").distinct()
-        both = (pairs.join(listed.select("id", "n", "doc", "at", F.col("rare").alias("a")), "id")
+            AND {100 + percent} * least(n - pos, m - pos2) >= {percent} * (n + m)
+            AND {100 + percent} * greatest(n - bit_count(bits & ~bits2), m - bit_count(bits2 & ~bits)) >= {percent} * (n + m)"""
+        pairs = work.keep(later.join(earlier, "token").where(fits).select("id", "like").distinct())
+        both = (small_enough(pairs, MOST_SENT).join(listed.select("id", "n", "doc", "at", F.col("rare").alias("a")), "id")
                 .join(listed.select(F.col("id").alias("like"), F.col("n").alias("m"), F.col("doc").alias("doc2"), F.col("at").alias("at2"),
                                     F.col("rare").alias("b")), "like").where("doc2 < doc OR doc2 = doc AND at2 < at"))
         most = """size(array_intersect(a, b))
@@ -94,9 +97,10 @@ def similar_lines(lines: DataFrame, listed: DataFrame, work: Workspace, percent:
         return work.keep(both.where(100 * common >= percent * (F.size("a") + F.size("b") - common)).select("id").distinct())
 
     many = work.keep(postings.groupBy("token").count().where(F.col("count") > MANY).select("token"))
-    held = listed.select(F.posexplode("rare").alias("pos2", "token"), F.col("id").alias("like"), F.col("n").alias("m"), "doc")
+    held = listed.select(F.posexplode("rare").alias("pos2", "token"), F.col("id").alias("like"), F.col("n").alias("m"), "doc",
+                         F.col("bits").alias("bits2"))
     early = (held.join(small_enough(many, MOST_SENT), "token").groupBy("token", F.floor(4 * F.log("m")).alias("size"))
-             .agg(*[F.min_by(c, "doc").alias(c) for c in ("like", "m", "pos2")]).drop("size"))
+             .agg(*[F.min_by(c, "doc").alias(c) for c in ("like", "m", "pos2", "bits2")]).drop("size"))
     near = confirmed(candidates(postings, small_enough(work.keep(early), MOST_SENT)))
     return near.union(confirmed(candidates(postings.join(small_enough(near, MOST_SENT), "id", "left_anti"), others)))
 
@@ -121,7 +125,7 @@ def remove_repeated_lines(docs: DataFrame, id_: str = "doc_id", text: str = "tex
                             F.inline(F.array(F.struct(_by_rarity(_magnitudes(docs, text)).alias("tokens")))))
     places = work.keep(places.select("doc", "at", "id", "id2", F.size("tokens").alias("n"), rare.alias("rare")))
     firsts = work.keep(places.groupBy("id", "id2").agg(F.min(F.struct("doc", "at", "n", "rare")).alias("first"), F.count("*").alias("times"))
-                       .select("id", "id2", "first.*", "times"))
+                       .select("id", "id2", "first.*", "times", F.expr("aggregate(rare, 0L, (b, t) -> b | shiftleft(1L, cast(t & 63 AS int)))").alias("bits")))
     similar = similar_lines(lines, firsts.where(F.col("n") >= LEAST), work, percent).withColumn("near", F.lit(True))
     firsts = work.keep(firsts.join(similar, "id", "left").where("times > 1 OR near")
                        .select("id", "id2", F.struct("doc", "at").alias("first"), F.coalesce("near", F.lit(False)).alias("near")))
