@@ -11,8 +11,9 @@ from clickyard.functions.payload import decode_clicks
 from clickyard.operators.messages import IDENTITY, publish_messages
 from clickyard.streaming.common import Trigger, drop_redelivered, unique_name
 
-# What the publishing stream writes; an empty log leaves no file to tell.
+# What the streams write; an empty log leaves no file to tell.
 PUBLISHED_SCHEMA = "src_topic string, src_partition int, src_offset bigint, key string, value string"
+WINDOWS_SCHEMA = "window_start timestamp, window_end timestamp, _id string, total bigint"
 
 
 def start_message_dedup(log_stream: DataFrame, root: str, trigger: Trigger | None = None,
