@@ -6,9 +6,10 @@ that are similar differ in few words, so most of their parts are equal: a line i
 listed under its longest parts, just as many that a similar one must share one.
 
 Lines listed under an equal part are measured by their numbers of words and by
-64 parities, a lower bound of the words in which they differ.  A line goes if any
-earlier line is like it, so one partner is enough: the earliest that fits is
-compared in full first, and only where it fails are all others.
+parities, a lower bound of the words in which they differ.  Long lines have more
+parities, or chance would leave them no bound.  A line goes if any earlier line is
+like it, so one partner is enough: the earliest that fits is compared in full
+first, and only where it fails are all others.
 """
 
 from __future__ import annotations
@@ -31,9 +32,11 @@ LONG = 20  # characters from which a line of fewer words counts too, such as one
 #: White space other than the blank and the end of a line.
 WHITE = "\t\x0b\x0c\r\x1c\x1d\x1e\x1f\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 MOST_SENT = 2_000_000  # rows of a few numbers that are broadcast at most
-GROUP = 50_000  # lines for which there is one group of parts
-WAITING = 1_000_000  # listed parts that a task gathers before it passes them on
+GROUP = 30_000  # lines for which there is one group of parts
+WAITING = 600_000  # listed parts that a task gathers before it passes them on
 BLOCK = 1 << 19  # lines that are sorted at once
+WIDE, WIDEST = 80, 180  # different words from which a line has 128 and 256 parities instead of 64
+PARITIES = ["p0", "p1", "p2", "p3"]  # all of them folded to 64; the first half folded; the first and the third quarter
 
 
 def _even(text: str) -> Column:
@@ -42,6 +45,22 @@ def _even(text: str) -> Column:
     return F.lower(F.when(uneven, F.regexp_replace(text, f"[ {WHITE}]+", " ")).otherwise(F.col(text)))
 
 
+def _least_apart(n: np.ndarray, own: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """In how many words lines differ at least, given the size of the smaller one and the parities of both."""
+    def count(x):
+        return np.bitwise_count(x.view(np.uint64)).astype(np.int64)  # of signed numbers, numpy counts the bits of the absolute value
+
+    a, b, c, d = own ^ other
+    return np.select([n >= WIDEST, n >= WIDE], [count(c) + count(b ^ c) + count(d) + count(a ^ b ^ d), count(b) + count(a ^ b)], count(a))
+
+
+#: The same in SQL, for the columns n, p0 to p3 of one line and m, q0 to q3 of the other.
+LEAST_APART = f"""CASE
+    WHEN least(n, m) >= {WIDEST} THEN bit_count(p2 ^ q2) + bit_count(p1 ^ q1 ^ p2 ^ q2) + bit_count(p3 ^ q3) + bit_count(p0 ^ q0 ^ p1 ^ q1 ^ p3 ^ q3)
+    WHEN least(n, m) >= {WIDE} THEN bit_count(p1 ^ q1) + bit_count(p0 ^ q0 ^ p1 ^ q1)
+    ELSE bit_count(p0 ^ q0) END"""
+
+
 class Lister:
     """Lists lines under parts of their sets of words, for a similarity of ``percent``."""
 
@@ -73,9 +92,9 @@ class Lister:
         return codes | np.minimum(ends - starts, 15).astype(np.uint64), line, first
 
     def listed(self, codes: np.ndarray, line: np.ndarray) -> tuple[np.ndarray, ...]:
-        """(part, line, number of different words, parities) for lines of enough words, given their words by line."""
+        """(part, line, number of different words, rows of parities) for lines of enough words, given their words by line."""
         found = [self._block(codes[a:b], line[a:b]) for a, b in self._blocks(line)]
-        return tuple(np.concatenate(c) for c in zip(*found, strict=True)) if found else ()
+        return tuple(np.concatenate(c, axis=-1) for c in zip(*found, strict=True)) if found else ()
 
     @staticmethod
     def _blocks(line: np.ndarray):
@@ -91,12 +110,16 @@ class Lister:
         n = np.bincount(line)
         keys, line = keys[n[line] >= LEAST], line[n[line] >= LEAST]
         if not len(keys):
-            return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
+            return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((len(PARITIES), 0), np.int64)
         codes = keys & np.uint64(2**44 - 1)
         values, length, place = mix(codes), (codes & np.uint64(15)).astype(np.int64), (codes >> np.uint64(4)).astype(np.int64)
         begins = np.flatnonzero(np.append(True, line[1:] != line[:-1]))
-        parities = np.zeros(len(n), np.uint64)
-        parities[line[begins]] = np.bitwise_xor.reduceat(np.uint64(1) << (values >> np.uint64(58)), begins)
+        bits, quarter = np.uint64(1) << (values >> np.uint64(58)), values >> np.uint64(56) & np.uint64(3)
+        first, second, third, all_ = (np.bitwise_xor.reduceat(np.where(x, bits, np.uint64(0)), begins)
+                                      for x in (quarter == 0, quarter == 1, quarter == 2, True))
+        wide, widest = n[line[begins]] >= WIDE, n[line[begins]] >= WIDEST
+        parities = np.zeros((len(PARITIES), len(n)), np.int64)
+        parities[:, line[begins]] = np.stack([all_, (first ^ second) * wide, first * widest, third * widest]).view(np.int64)
         # Similar lines have the number of parts of the longer one: those near the next step are listed for both.
         longest = n * 100 // self.percent
         own, next_ = (np.searchsorted(self.starts, np.maximum(x, LEAST), "right") - 1 for x in (n, longest))
@@ -107,7 +130,7 @@ class Lister:
                 apart = self.most_apart(n + np.minimum(longest, self.starts[step + 1] - 1))
                 found.append(self._longest(values[chosen], length[chosen], place[chosen], line[chosen], step, apart))
         parts, lines = (np.concatenate(c) for c in zip(*found, strict=True))
-        return parts, lines + base, n[lines], parities[lines]
+        return parts, lines + base, n[lines], parities[:, lines]
 
     def _longest(self, values, length, place, line, step, apart) -> tuple[np.ndarray, np.ndarray]:
         """The longest parts of each line, one more than similar lines can have apart, and their lines."""
@@ -136,7 +159,7 @@ def _packed(rows: np.ndarray) -> bytes:
 
 
 def _unpacked(data: pa.BinaryScalar) -> np.ndarray:
-    planes = np.frombuffer(unsqueeze(data), np.uint8).reshape(5, 8, -1)
+    planes = np.frombuffer(unsqueeze(data), np.uint8).reshape(4 + len(PARITIES), 8, -1)
     return np.ascontiguousarray(planes.transpose(0, 2, 1)).view(np.int64)[:, :, 0]
 
 
@@ -168,7 +191,7 @@ def _listed(docs: DataFrame, groups: int, percent: int) -> DataFrame:
                 if len(line):
                     parts, line, n, parities = lister.listed(codes, line)
                     text = np.searchsorted(first, line, "right") - 1
-                    waiting.append(np.stack([parts.view(np.int64), ids[a:b][text], line - first[text], n, parities.view(np.int64)]))
+                    waiting.append(np.stack([parts.view(np.int64), ids[a:b][text], line - first[text], n, *parities]))
                     size += len(parts)
                 if size > WAITING:
                     yield from passed_on()
@@ -180,14 +203,13 @@ def _listed(docs: DataFrame, groups: int, percent: int) -> DataFrame:
 
 
 def _fitting(listed: DataFrame, percent: int) -> DataFrame:
-    """(part, doc, at, n, parities, doc2, at2): lines under parts where some fit, each with the earliest before it that does."""
-    names = ["part", "doc", "at", "n", "parities", "doc2", "at2"]
+    """(part, doc, at, n, p0 to p3, doc2, at2): lines under parts where some fit, each with the earliest before it that does."""
+    names = ["part", "doc", "at", "n", *PARITIES, "doc2", "at2"]
 
     def run(group: pa.Table) -> pa.Table:
         rows = np.concatenate([_unpacked(x) for x in group["rows"]], axis=1)
         rows = rows[:, np.lexsort((rows[2], rows[1], rows[0]))]
-        part, doc, at, n, parities = rows
-        parities = parities.view(np.uint64)  # of signed numbers, numpy counts the bits of the absolute value
+        (part, doc, at, n), parities = rows[:4], rows[4:]
         begins = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
         size = np.diff(np.append(begins, len(part)))
         begin = np.repeat(begins, size)
@@ -195,9 +217,9 @@ def _fitting(listed: DataFrame, percent: int) -> DataFrame:
         left, other = np.arange(len(part)), begin
         while len(left):
             left, other = left[other < left], other[other < left]
-            both = n[left] + n[other]
-            fits = ((100 * np.minimum(n[left], n[other]) >= percent * np.maximum(n[left], n[other]))
-                    & ((100 + percent) * np.bitwise_count(parities[left] ^ parities[other]).astype(np.int64) <= (100 - percent) * both)
+            smaller, both = np.minimum(n[left], n[other]), n[left] + n[other]
+            fits = ((100 * smaller >= percent * (both - smaller))
+                    & ((100 + percent) * _least_apart(smaller, parities[:, left], parities[:, other]) <= (100 - percent) * both)
                     & ((doc[left] != doc[other]) | (at[left] != at[other])))
             partner[left[fits]] = other[fits]
             left, other = left[~fits], other[~fits] + 1
@@ -227,9 +249,10 @@ def similar_lines(texts: DataFrame, listed: DataFrame, work: Workspace, percent:
     first = work.keep(fitting.where("doc2 IS NOT NULL").select(*ends).distinct())
     near = confirmed(first)
     later = fitting.join(work.keep(first.select(*place).distinct().join(near, place, "left_anti")), place).drop("doc2", "at2")
-    earlier = fitting.select("part", F.col("doc").alias("doc2"), F.col("at").alias("at2"), F.col("n").alias("m"), F.col("parities").alias("parities2"))
+    earlier = fitting.select("part", F.col("doc").alias("doc2"), F.col("at").alias("at2"), F.col("n").alias("m"),
+                             *[F.col(p).alias(p.replace("p", "q")) for p in PARITIES])
     rest = later.join(earlier, "part").where(f"""(doc2 < doc OR doc2 = doc AND at2 < at) AND 100 * least(n, m) >= {percent} * greatest(n, m)
-        AND {100 + percent} * bit_count(parities ^ parities2) <= {100 - percent} * (n + m)""").select(*ends).distinct()
+        AND {100 + percent} * ({LEAST_APART}) <= {100 - percent} * (n + m)""").select(*ends).distinct()
     return near.union(confirmed(work.keep(rest.join(first, ends, "left_anti"))))
 
 

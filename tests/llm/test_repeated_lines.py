@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from clickyard.llm.repeated_lines import Lister, remove_repeated_lines
+from clickyard.llm.repeated_lines import Lister, _least_apart, remove_repeated_lines
 
 
 def listed(lister, texts):
@@ -26,6 +26,18 @@ def test_similar_lines_share_a_part_and_others_of_common_words_rarely_do():
     assert len(firsts) > 200 and sum(pairs) < len(pairs) / 10
 
 
+def test_parities_tell_long_lines_apart_and_never_similar_ones():
+    rng, lister = np.random.default_rng(2), Lister(80)
+    for size in (30, 79, 80, 130, 179, 180, 220, 400):
+        line = [f"a{i}" for i in range(size)]
+        near = line[size // 10:] + [f"b{i}" for i in range(rng.integers(0, size // 10))]
+        codes, at, _ = lister.words([" ".join(line), " ".join(near), " ".join(f"c{i}" for i in range(size))])
+        _, at, n, parities = lister.listed(codes, at)
+        a, b, c = (np.flatnonzero(at == i)[:1] for i in range(3))
+        assert _least_apart(np.minimum(n[a], n[b]), parities[:, a], parities[:, b])[0] <= len({*line} ^ {*near})
+        assert 180 * _least_apart(np.minimum(n[a], n[c]), parities[:, a], parities[:, c])[0] > 20 * (n[a] + n[c])[0]
+
+
 def test_ids_that_are_text(spark):
     line = "one two three four five six seven eight nine ten"
     docs = spark.createDataFrame([("b", line + " more"), ("a", line), (None, line), ("c", None)], "doc_id string, text string")
