@@ -10,6 +10,8 @@ transform, to the right by the order itself.
 Only counts over all shards matter, so the counts of the shards are added up.  A
 phrase can't be more frequent than its parts: rare words are left out of the
 index, and longer phrases are followed only where all their pairs are frequent.
+Pairs are dealt into groups and shuffled packed; what adds up their counts also
+tells each shard which of its own are frequent.
 """
 
 from __future__ import annotations
@@ -23,10 +25,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickyard.llm.shards import EDGE, pack, squeeze, unpack, unsqueeze
-from clickyard.llm.tables import Workspace, small_enough
+from clickyard.llm.tables import Workspace
+from clickyard.llm.textcodes import mix
 
-MOST_SENT = 2_000_000  # pairs of words that are broadcast at most
 SHARD = 10_000_000  # bytes of text in a shard
+GROUP = 3  # shards for which there is one group of pairs
 PARTS = 1024  # words are numbered in so many parts
 BREAK = 0  # stands for rare words and for what ends a piece of text
 #: Ends of pieces become a byte that no text holds, and tabs become blanks.
@@ -92,8 +95,11 @@ class Index:
         return words, count
 
 
-def _pairs(indexes: DataFrame) -> DataFrame:
-    """(shard, pair, n): the pairs of words of every shard; the first word is in the upper half of the number."""
+def _pairs(indexes: DataFrame, groups: int) -> DataFrame:
+    """(group, shard, pairs, n): the different pairs of words of every shard and their counts, packed by groups of pairs.
+
+    The first word of a pair is in the upper half of its number.
+    """
     def run(batches):
         for batch in batches:
             for shard, before in zip(*batch.columns, strict=True):
@@ -101,9 +107,33 @@ def _pairs(indexes: DataFrame) -> DataFrame:
                 intervals = index.longer(index.longer(np.zeros(len(index.first), np.int64)))
                 wanted = (index.first != BREAK) & (index.first[index.next] != BREAK)
                 (a, b), count = index.phrases(intervals, wanted, 2)
-                yield pa.RecordBatch.from_arrays([pa.repeat(shard, len(a)), pa.array(a << 32 | b), pa.array(count)], names=["shard", "pair", "n"])
-
-    return indexes.mapInArrow(run, "shard bigint, pair bigint, n bigint")
+                pairs = a << 32 | b
+                group = (mix(pairs.view(np.uint64)) % np.uint64(groups)).astype(np.int64)
+                order = np.argsort(group, kind="stable")
+                pairs, count, group = pairs[order], count[order], group[order]
+                begins = np.flatnonzero(np.diff(group, prepend=-1))
+                packed = [pa.array([squeeze(c[i:j]) for i, j in zip(begins, np.append(begins, len(group))[1:], strict=True)], pa.binary())
+                          for c in (pairs, count)]
+                yield pa.RecordBatch.from_arrays([pa.array(group[begins]), pa.repeat(shard, len(begins)), *packed], names=["group", "shard", "pairs", "n"])
+
+    return indexes.mapInArrow(run, "group bigint, shard bigint, pairs binary, n binary")
+
+
+def _frequent(pairs: DataFrame, least: int) -> DataFrame:
+    """The pairs found ``least`` times over all shards: packed for every shard that holds them, and with their counts once, without a shard."""
+    def run(group: pa.Table) -> pa.Table:
+        held, counts = ([np.frombuffer(unsqueeze(x), np.int64) for x in group[c]] for c in ("pairs", "n"))
+        distinct, at = np.unique(np.concatenate(held), return_inverse=True)
+        n = np.zeros(len(distinct), np.int64)
+        np.add.at(n, at, np.concatenate(counts))
+        often = n >= least
+        kept = np.split(often[at], np.cumsum([len(x) for x in held])[:-1])
+        packed = [squeeze(x[y]) if y.any() else None for x, y in zip(held, kept, strict=True)]
+        counted = pa.StructArray.from_arrays([pa.array(distinct[often]), pa.array(n[often])], names=["pair", "n"])
+        return pa.table({"shard": pa.array([*group["shard"].to_pylist(), None], pa.int64()), "pairs": pa.array([*packed, None], pa.binary()),
+                         "counted": pa.ListArray.from_arrays(pa.array([0] * (len(held) + 1) + [len(counted)], pa.int32()), counted)})
+
+    return pairs.groupBy("group").applyInArrow(run, "shard bigint, pairs binary, counted array<struct<pair:bigint,n:bigint>>")
 
 
 def _longer_phrases(index: pa.Table, frequent: pa.Table) -> pa.Table:
@@ -112,7 +142,7 @@ def _longer_phrases(index: pa.Table, frequent: pa.Table) -> pa.Table:
     if len(index) and len(frequent):
         index = Index(np.frombuffer(unsqueeze(index["before"][0]), np.int32))
         intervals = index.longer(index.longer(np.zeros(len(index.first), np.int64)))
-        pairs = np.sort(frequent["pair"].to_numpy())
+        pairs = np.sort(np.concatenate([np.frombuffer(unsqueeze(x), np.int64) for x in frequent["pairs"]]))
         own = index.first.astype(np.int64) << 32 | index.first[index.next]
         wanted = pairs[np.minimum(np.searchsorted(pairs, own), len(pairs) - 1)] == own
         for size in (3, 4):
@@ -162,14 +192,13 @@ def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", least:
     ids = listed.join(words.drop("n"), ["lang", "word"]).select(F.col("shard").alias("shard"), "place", "id")
     indexes = work.keep(shards.select("shard", "places").groupBy("shard").cogroup(ids.groupBy("shard"))
                         .applyInArrow(index, "shard bigint, before binary"))
-    pairs = work.keep(_pairs(indexes), "zstd")
-    frequent = work.keep(pairs.groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= least))
-    of_shard = pairs.join(small_enough(frequent.select("pair"), MOST_SENT), "pair").select(F.col("shard").alias("shard"), "pair")
+    frequent = work.keep(_frequent(work.keep(_pairs(indexes, 1 + indexes.count() // GROUP)), least))
+    of_shard = frequent.where("pairs IS NOT NULL").select(F.col("shard").alias("shard"), "pairs")
     longer = (indexes.groupBy("shard").cogroup(of_shard.groupBy("shard"))
               .applyInArrow(_longer_phrases, "phrase array<bigint>, n bigint")
               .groupBy("phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least))
     both = F.array(F.shiftright("pair", 32), F.col("pair").bitwiseAND(2**32 - 1))
-    phrases = work.keep(longer.union(frequent.select(both, "n")).union(words.select(F.array("id"), "n")))
+    phrases = work.keep(longer.union(frequent.select(F.inline("counted")).select(both, "n")).union(words.select(F.array("id"), "n")))
     return _strongest(phrases, words, counts, most, percent)
 
 

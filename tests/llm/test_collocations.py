@@ -57,6 +57,16 @@ def test_equal_to_counting(spark, monkeypatch, most):
     assert len(want) > 10 and rows_of(C.collocations(table, least=5, most=most)) == want
 
 
+def test_pairs_are_shuffled_packed_and_return_to_their_shards(spark):
+    words = [np.array(w, np.int32) for w in ([1, 2, 1, 2, 3, 0], [1, 2, 4, 0], [5, 6, 0])]
+    indexes = spark.createDataFrame([(i, bytearray(C.squeeze(C.transform(w)))) for i, w in enumerate(words)], "shard bigint, before binary")
+    pairs = C._pairs(indexes, 2)
+    assert pairs.count() <= 2 * len(words)
+    rows = C._frequent(pairs, 3).collect()
+    assert {(p.pair, p.n) for r in rows for p in r.counted} == {(1 << 32 | 2, 3)}
+    assert {r.shard for r in rows if r.pairs is not None} == {0, 1}
+
+
 def test_no_rows_and_no_phrases(spark):
     assert C.collocations(spark.createDataFrame([], SCHEMA)).collect() == []
     assert C.collocations(spark.createDataFrame([(1, "a b c", "en", "x", "y"), (2, None, None, "x", "y")], SCHEMA)).collect() == []
