@@ -32,6 +32,7 @@ END = 255
 END_WORD = b""  # closes the words of each text
 SHARD = 18_000_000  # bytes of text in a shard
 CHUNK = 2_000_000  # bytes that are looked at together
+PLACE_BITS = 63 - 8 * (ORDER + 1)  # bits of a number that a sequence leaves free
 
 
 def chunks(texts: list[bytes]):
@@ -53,11 +54,32 @@ def sequences(texts: list[bytes]) -> np.ndarray:
     data = np.frombuffer(edge + b"".join(t + edge for t in texts), np.uint8)
     codes = np.zeros(len(data) - ORDER, np.int64)
     for j in range(ORDER + 1):
-        codes = codes << 8 | data[j:j + len(codes)]
+        codes <<= 8
+        codes |= data[j:j + len(codes)]
     lengths = np.array([len(t) for t in texts])
     return codes[ragged(np.cumsum(lengths + ORDER) - lengths - ORDER, lengths + 1)]
 
 
+def looked_up(wanted: np.ndarray, codes: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The value of each wanted sequence, given all sequences in ascending order and their values.
+
+    Places are sorted along with the sequences, in the bits that these leave free,
+    as a search for each place by itself takes several times as long.
+    """
+    found = np.empty(len(wanted), values.dtype)
+    for start in range(0, len(wanted), 1 << PLACE_BITS):
+        part = wanted[start:start + (1 << PLACE_BITS)]
+        keys = part << PLACE_BITS
+        keys |= np.arange(len(part))
+        keys.sort()
+        place = keys & (1 << PLACE_BITS) - 1
+        keys >>= PLACE_BITS
+        begins = np.flatnonzero(np.diff(keys, prepend=-1))
+        each = values[np.searchsorted(codes, keys[begins])]
+        found[start + place] = np.repeat(each, np.diff(begins, append=len(keys)))
+    return found
+
+
 def log_probabilities(codes: np.ndarray, counts: np.ndarray, pairs: np.ndarray) -> np.ndarray:
     """log10 of the probability of each sequence's last byte after the others.
 
@@ -160,7 +182,7 @@ def text_likelihoods(docs: DataFrame, learn: Column, id_: str = "doc_id", text:
         base, unknown = {w: math.log10(n + 0.5) - unit for w, n in count}, {w for w, n in count if not n}
         rows = []
         for part in chunks(unpack(shard["texts"][0])):
-            each = values[np.searchsorted(codes, sequences(part))]
+            each = looked_up(sequences(part), codes, values)
             scores = np.add.reduceat(each, np.cumsum([0, *(len(t) + 1 for t in part[:-1])]), dtype=float)
             for text, value in zip(part, scores.tolist(), strict=True):
                 tokens = [*text.split(), END_WORD]

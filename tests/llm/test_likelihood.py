@@ -75,6 +75,15 @@ def test_equal_to_a_plain_model(spark, monkeypatch):
     check(spark, texts, [i % 4 != 1 for i in range(len(texts))])
 
 
+def test_sequences_are_looked_up_in_sorted_runs(monkeypatch):
+    rng = np.random.default_rng(5)
+    codes = np.unique(np.append(rng.integers(0, 1 << 40, 500), [0, (1 << 40) - 1]))
+    values, wanted = rng.random(len(codes)).astype(np.float32), rng.integers(0, len(codes), 5000)
+    assert (L.looked_up(codes[wanted], codes, values) == values[wanted]).all()
+    monkeypatch.setattr(L, "PLACE_BITS", 10)  # several runs
+    assert (L.looked_up(codes[wanted], codes, values) == values[wanted]).all()
+
+
 def test_nothing_to_learn_from(spark):
     check(spark, ["ab", None], [False, False])
     empty = spark.createDataFrame([], SCHEMA)
