@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from clickyard.llm.shards import squeeze, unsqueeze
 from clickyard.llm.tables import Workspace, small_enough
-from clickyard.llm.textcodes import RangeHasher, byte_values, mix, slices
+from clickyard.llm.textcodes import RangeHasher, byte_values, mix, text_slices
 
 LEAST = 5  # words of a line from which it counts
 LONG = 20  # characters from which a line of fewer words counts too, such as one in a script without blanks
@@ -170,6 +170,7 @@ def _listed(docs: DataFrame, groups: int, percent: int) -> DataFrame:
 
         def passed_on():
             rows = np.concatenate(waiting, axis=1)
+            waiting.clear()  # or the rows would be held three times
             group = (rows[0].view(np.uint64) % np.uint64(groups)).astype(np.int64)
             order = np.argsort(group, kind="stable")
             rows, group = rows[:, order], group[order]
@@ -178,9 +179,9 @@ def _listed(docs: DataFrame, groups: int, percent: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array([group[a]]), pa.array([_packed(rows[:, a:b])], pa.binary())], names=["group", "rows"])
 
         for batch in batches:
-            ids, gone, texts = batch.column(0).to_numpy(), batch.column(2), batch.column(1).to_pylist()
-            for a, b in slices(texts):
-                codes, line, first = lister.words(texts[a:b])
+            ids, gone = batch.column(0).to_numpy(), batch.column(2)
+            for a, b, texts in text_slices(batch.column(1)):
+                codes, line, first = lister.words(texts)
                 own = gone.slice(a, b - a)
                 stays = np.ones(max(first[-1], line[-1] if len(line) else 0) + 1, bool)
                 for i, places in enumerate(own):
@@ -195,7 +196,7 @@ def _listed(docs: DataFrame, groups: int, percent: int) -> DataFrame:
                     size += len(parts)
                 if size > WAITING:
                     yield from passed_on()
-                    waiting, size = [], 0
+                    size = 0
         if size:
             yield from passed_on()
 

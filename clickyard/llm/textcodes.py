@@ -11,6 +11,8 @@ from __future__ import annotations
 import hashlib
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 INVERSE = pow(BASE, -1, 2**64)
@@ -97,7 +99,16 @@ class WordHasher:
         return folded[np.repeat(first[:-1], number) + within], offsets, within
 
 
-def slices(texts: list[str], most: int = BATCH_CHARS):
+def text_slices(texts: pa.Array, most: int = BATCH_CHARS):
+    """(start, end, texts) of runs of a column that ``slices`` makes, null read as the empty text.
+
+    Only the texts of one run become Python strings at a time.
+    """
+    for start, end in slices([range(n or 0) for n in pc.utf8_length(texts).to_pylist()], most):
+        yield start, end, [t or "" for t in texts.slice(start, end - start).to_pylist()]
+
+
+def slices(texts: list, most: int = BATCH_CHARS):
     """Cut a list of texts into (start, end) runs of at most ``most`` characters, or one text."""
     start = size = 0
     for i, text in enumerate(texts):

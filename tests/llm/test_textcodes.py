@@ -3,6 +3,7 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from clickyard.llm import near_duplicates, textcodes, tokens
@@ -33,3 +34,8 @@ def test_token_ids_equal_the_tokenizers_library(spark):
 def test_unlike_documents_are_not_linked(spark):
     docs = spark.createDataFrame([(i, f"{w} {w}") for i, w in enumerate(WORDS)], "doc_id bigint, text string").coalesce(1)
     assert all(r.kept for r in near_duplicates.near_duplicates(docs).collect())
+
+
+def test_texts_of_a_column_come_in_runs():
+    column = pa.array(["é" * 4, None, "ab", "c" * 9, ""])
+    assert list(textcodes.text_slices(column, 6)) == [(0, 3, ["é" * 4, "", "ab"]), (3, 4, ["c" * 9]), (4, 5, [""])]
